@@ -68,6 +68,21 @@ def complaint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.ingest(raw, _store_dir(spark, data_dir))
 
 
+def complaint_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean request table kept current from the raw log read as a stream.
+
+    Progress and output live under the shared folder at paths fixed by the
+    input, so running again resumes where the last run stopped.
+    """
+    from quarry.streaming.requests import run_ingest_stream
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    out = f"{shared_root(spark)}/complaint_stream-{tag}"
+    # A one-character class turns the file path into a pattern the file source can watch.
+    source = f"{data_dir.rstrip('/')}/complaint_log.parque[t]"
+    return run_ingest_stream(spark, source, ing.RAW_COMPLAINT_SCHEMA, out)
+
+
 def complaint_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean request table as headered CSV and return it as read back."""
     clean = ing.clean_requests(_raw(spark, data_dir))

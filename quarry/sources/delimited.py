@@ -23,6 +23,8 @@ _CSV_OPTIONS = {
     "emptyValue": '""',
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
