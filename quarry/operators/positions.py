@@ -66,8 +66,10 @@ def position_within_group(df: DataFrame, group_cols: Sequence[str], order: Seque
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     positioned = global_position(df, keys, "_gpos", partitions)
     starts = positioned.groupBy(*group_cols).agg(F.min("_gpos").alias("_start"))
-    return (positioned.join(starts, [positioned[c].eqNullSafe(starts[c]) for c in group_cols])
-            .select(*[positioned[c] for c in positioned.columns if c != "_gpos"],
+    starts = starts.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], "_start")
+    on = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
+    return (positioned.join(starts, on)
+            .select(*[c for c in positioned.columns if c != "_gpos"],
                     (F.col("_gpos") - F.col("_start")).alias(name)))
 
 
