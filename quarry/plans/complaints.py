@@ -255,6 +255,27 @@ def complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "complaint_id", "complaint_type")
 
 
+AGENCY_TYPES = ("noise - street", "pothole", "heat/hot water")  # types compared across agencies
+
+AGENCY_TYPE_COUNTS_QUERY = """
+SELECT agency, lower(complaint_type) AS complaint_type, count(*) AS n
+FROM requests
+WHERE array_contains(:types, lower(complaint_type))
+GROUP BY agency, lower(complaint_type)"""
+
+
+def agency_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per agency for a chosen list of case-folded complaint types.
+
+    Written as SQL text over a view of the requests, with the type list bound
+    as an array parameter instead of pasted into the text.
+    """
+    from quarry.sources.sql import sql_query
+
+    req = _requests(spark, data_dir, "agency", "complaint_type")
+    return sql_query(spark, AGENCY_TYPE_COUNTS_QUERY, {"requests": req}, {"types": list(AGENCY_TYPES)})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _VALID_SQL = r"""
@@ -380,3 +401,9 @@ WITH {_REQ_SQL}
 SELECT agency, complaint_id, complaint_type, city FROM (
   SELECT *, row_number() OVER (PARTITION BY agency ORDER BY complaint_id) AS rn FROM q)
 WHERE rn = 1"""
+
+AGENCY_TYPE_COUNTS_SQL = f"""
+WITH {_REQ_SQL}
+SELECT agency, lower(complaint_type) AS complaint_type, count(*)::BIGINT AS n FROM q
+WHERE lower(complaint_type) IN ('noise - street', 'pothole', 'heat/hot water')
+GROUP BY 1, 2"""

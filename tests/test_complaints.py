@@ -115,6 +115,7 @@ SQL_CHECKED = {
     "top_type_hourly_profile": plans.TOP_TYPE_HOURLY_PROFILE_SQL,
     "complaints_in_window": plans.COMPLAINTS_IN_WINDOW_SQL,
     "agency_representative": plans.AGENCY_REPRESENTATIVE_SQL,
+    "agency_type_counts": plans.AGENCY_TYPE_COUNTS_SQL,
 }
 
 

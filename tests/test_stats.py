@@ -65,6 +65,7 @@ SQL_CHECKED = {
     "polynomial_features": (series, series.POLYNOMIAL_FEATURES_SQL),
     "ols_normal": (series, series.OLS_NORMAL_SQL),
     "residual_norm": (series, series.RESIDUAL_NORM_SQL),
+    "fit_residuals": (series, series.FIT_RESIDUALS_SQL),
     "column_extent": (points, points.COLUMN_EXTENT_SQL),
     "describe_by_class": (points, points.DESCRIBE_BY_CLASS_SQL),
     "predict_labels": (points, points.PREDICT_LABELS_SQL),
