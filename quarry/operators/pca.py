@@ -1,8 +1,9 @@
 """Principal components of a tall table through tall-skinny QR.
 
 Columns are centred by their means (one aggregation).  Every task then
-factors its centred rows to a d x d triangular R; the per-task factors (one
-per task, d rows each) are stacked and factored again, and the singular value
+factors its centred rows to a d x d triangular R; the per-task factors are
+merged in groups of about sqrt(tasks) on executors, stacked on the driver
+(sqrt(tasks) factors of d rows) and factored again, and the singular value
 decomposition of the final small R gives the singular values and right
 singular vectors of the whole centred matrix.  No row leaves its task; only
 d x d summaries reach the driver.
@@ -10,6 +11,7 @@ d x d summaries reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -46,7 +48,17 @@ def centred_r(df: DataFrame, cols: Sequence[str], means: np.ndarray) -> np.ndarr
         if r is not None:
             yield pd.DataFrame({"row": [list(map(float, x)) for x in r]})
 
-    blocks = df.select(*cols).mapInPandas(factor, "row array<double>").collect()
+    def refactor(batches):
+        rows = [np.asarray(v, dtype=float) for pdf in batches for v in pdf["row"]]
+        if rows:
+            r = np.linalg.qr(np.vstack(rows), mode="r")
+            yield pd.DataFrame({"row": [list(map(float, x)) for x in r]})
+
+    local = df.select(*cols).mapInPandas(factor, "row array<double>")
+    # Factors of about sqrt(tasks) tasks are merged per group of a round-robin
+    # shuffle, so the driver receives sqrt(tasks) small factors, not one per task.
+    fanout = max(1, math.isqrt(df.rdd.getNumPartitions()))
+    blocks = local.repartition(fanout).mapInPandas(refactor, "row array<double>").collect()
     if not blocks:
         return np.zeros((0, d))
     stacked = np.array([b["row"] for b in blocks], dtype=float)
