@@ -107,3 +107,12 @@ def recolor_images(pixels: DataFrame, starts: Sequence[tuple[int, int]], max_ste
     cols = pixels.select("image_id", "row", "col", "r", "g", "b")
     return cols.groupBy("image_id").applyInPandas(
         _recolor(starts, max_steps), "image_id long, row int, col int, r int, g int, b int")
+
+
+def quantize(rows: DataFrame, cols: Sequence[str], centers: np.ndarray, suffix: str = "_q") -> DataFrame:
+    """Each row's ``cols`` replaced (as ``col + suffix``) by its nearest centre's values."""
+    d2 = squared_distances(cols, centers)
+    idx = nearest(d2) + 1
+    outs = [F.element_at(F.array(*[F.lit(float(c[j])) for c in centers]), idx).alias(f"{name}{suffix}")
+            for j, name in enumerate(cols)]
+    return rows.select("*", (idx - 1).alias("cluster"), *outs)

@@ -32,18 +32,17 @@ STAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})$"
 def parse_stamp(text: Column) -> Column:
     """Strictly parse ``YYYY-MM-DD HH:MM:SS.fff`` to timestamp_ntz, null if invalid.
 
-    The layout is checked by pattern and the calendar by
-    ``try_make_timestamp_ntz``; a seconds field of 60 or more is rejected
+    The layout is checked by one pattern match; the fields are then cut at
+    their fixed offsets and the calendar is checked by
+    ``try_make_timestamp_ntz``.  A seconds field of 60 or more is rejected
     rather than rolled into the next minute.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, STAMP_PATTERN, i)
-
-    seconds = part(6).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                    part(4).cast("int"), part(5).cast("int"), seconds)
-    well_formed = text.rlike(STAMP_PATTERN)
-    return F.when(well_formed & (seconds < 60), made)
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(text, start, length).try_cast(kind)
+
+    seconds = part(18, 6, "decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
+    return F.when(text.rlike(STAMP_PATTERN) & (seconds < 60), made)
 
 
 def untimed(ts: Column) -> Column:

@@ -99,3 +99,20 @@ def gradient_ascent(rows: DataFrame, cols: Sequence[str], steps: int, rate: floa
         theta = theta + rate * g
         path.append(theta.copy())
     return path
+
+
+def label_agreement(df: DataFrame, a: str, b: str, exact: bool = False) -> DataFrame:
+    """Agreement of two 0/1 label columns over the rows where both are present.
+
+    Returns one row: ``n_match``, ``n_mismatch`` and ``flipped``.  Unless
+    ``exact``, cluster-style labels whose names are arbitrary are compared
+    up to swapping 0 and 1: when fewer than half agree, ``b`` is read
+    inverted and the counts swap.
+    """
+    both = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    counts = both.agg(F.count_if(F.col(a) == F.col(b)).cast("long").alias("m"),
+                      F.count(F.lit(1)).cast("long").alias("n"))
+    flip = F.lit(False) if exact else (F.col("m") * 2 < F.col("n"))
+    return counts.select(F.when(flip, F.col("n") - F.col("m")).otherwise(F.col("m")).alias("n_match"),
+                         F.when(flip, F.col("m")).otherwise(F.col("n") - F.col("m")).alias("n_mismatch"),
+                         flip.alias("flipped"))

@@ -92,3 +92,26 @@ def projection(cols: Sequence[str], means: np.ndarray, component: np.ndarray) ->
         term = (F.col(c) - F.lit(float(mu))) * F.lit(float(w))
         out = term if out is None else out + term
     return out
+
+
+def center_columns(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
+    """Each of ``cols`` minus its mean over the rows where it is present (no scaling).
+
+    The means come from one aggregation and are applied as literals.
+    """
+    row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    return df.select(*[c for c in df.columns if c not in cols or suffix],
+                     *[(F.col(c) - F.lit(float(row[c] or 0.0))).alias(c + suffix) for c in cols])
+
+
+def left_singular_vectors(df: DataFrame, cols: Sequence[str], id_col: str, k: int) -> DataFrame:
+    """First ``k`` columns of U in the thin SVD of the centred complete rows: U = X V Σ⁻¹.
+
+    One row per input row with ``u1`` .. ``uk``; components with a zero
+    singular value are left out.
+    """
+    means, _, s, vt = principal_axes(df, cols)
+    rows = complete_rows(df, cols)
+    outs = [(projection(cols, means, vt[j]) / F.lit(float(s[j]))).alias(f"u{j + 1}")
+            for j in range(min(k, len(s))) if s[j] > 0]
+    return rows.select(id_col, *outs)

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.operators import baskets as bk
-from quarry.session import read_table
+from quarry.session import read_table, spread
 
 LETTER_THRESHOLD = 0.75   # least confidence of a kept letter rule
 
 
-def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+def _docs(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Documents projected to ``cols`` and spread over the cores for the regex work."""
+    return spread(read_table(spark, data_dir, "documents").select(*cols))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document lower-cased with ASCII punctuation deleted."""
-    return _docs(spark, data_dir).select("doc_id", tx.normalize_text(F.col("text")).alias("text_norm"))
+    return _docs(spark, data_dir, "doc_id", "text").select("doc_id", tx.normalize_text(F.col("text")).alias("text_norm"))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric substrings (two digits or more) of each document, in order."""
-    return _docs(spark, data_dir).select(
+    return _docs(spark, data_dir, "doc_id", "text").select(
         "doc_id", F.posexplode(tx.numbers(F.col("text"))).alias("pos", "number")
     ).select("doc_id", F.col("pos").cast("int"), "number")
 
@@ -57,12 +58,12 @@ def letter_rules_by_group(docs: DataFrame, group: str, text: str, threshold: flo
 
 def letter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter rules with confidence >= 0.75 per document language."""
-    return letter_rules_by_group(_docs(spark, data_dir), "lang", "text", LETTER_THRESHOLD)
+    return letter_rules_by_group(_docs(spark, data_dir, "lang", "text"), "lang", "text", LETTER_THRESHOLD)
 
 
 def common_letter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter rules holding in both the English and the French documents."""
-    docs = _docs(spark, data_dir).where(F.col("lang").isin("en", "fr"))
+    docs = _docs(spark, data_dir, "lang", "text").where(F.col("lang").isin("en", "fr"))
     rules = letter_rules_by_group(docs, "lang", "text", LETTER_THRESHOLD)
     en = rules.where(F.col("lang") == "en").select("antecedent", "consequent",
                                                     F.col("confidence").alias("conf_en"))

@@ -168,3 +168,49 @@ def test_principal_axes_match_numpy_svd(spark, m):
     for k in range(rank):
         assert abs(abs(vt[k] @ vt_np[k]) - 1) < 1e-8
         assert vt[k][np.argmax(np.abs(vt[k]))] > 0
+
+
+def test_normal_equations_and_qr_solvers(spark):
+    xs = np.arange(10.0)
+    df = spark.createDataFrame([(1.0, float(x), float(x * x), float(1 + x + x * x)) for x in xs],
+                               "c double, x double, x2 double, y double").repartition(3)
+    assert np.allclose(reg.solve_normal(df, ["c", "x", "x2"], "y"), 1.0, atol=1e-9)
+    assert np.allclose(reg.solve_qr(df, ["c", "x", "x2"], "y"), 1.0, atol=1e-12)
+    g, b, m = reg.gram_sums(df, ["c", "x"], "y")
+    assert m == 10 and g[0, 0] == 10 and g[0, 1] == xs.sum() and b[0] == (1 + xs + xs ** 2).sum()
+    with pytest.raises(ArithmeticError):
+        reg.solve_qr(df.withColumn("x2", F.col("x")), ["c", "x", "x2"], "y")
+
+
+def test_tsqr_r_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double").repartition(9)
+    r = reg.tsqr_r(df, ["a", "b", "c"])
+    r_np = np.linalg.qr(x, mode="r")
+    r_np = r_np * np.where(np.diag(r_np) < 0, -1.0, 1.0)[:, None]
+    assert np.allclose(r, r_np, atol=1e-10)
+
+
+def test_centering_left_vectors_and_quantizing(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(50, 3))
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double, c double")
+    centred = pca.center_columns(df, ["a", "b", "c"])
+    means = centred.agg(*[F.avg(c) for c in "abc"]).first()
+    assert all(abs(v) < 1e-12 for v in means)
+    u = pca.left_singular_vectors(df, ["a", "b", "c"], "id", 2).orderBy("id").collect()
+    u_np = np.linalg.svd(x - x.mean(0), full_matrices=False)[0]
+    for j in range(2):
+        col = np.array([r[f"u{j + 1}"] for r in u])
+        assert abs(abs(col @ u_np[:, j]) - 1) < 1e-8
+    q = km.quantize(df, ["a", "b"], np.array([[0.0, 0.0], [5.0, 5.0]])).collect()
+    assert all(r["cluster"] == 0 and (r["a_q"], r["b_q"]) == (0.0, 0.0) for r in q)
+
+
+def test_label_agreement_inverts_unless_exact(spark):
+    df = spark.createDataFrame([(0, 1), (1, 0), (1, 0), (0, 0), (None, 1)], "a int, b int")
+    loose = lg.label_agreement(df, "a", "b").first()
+    assert (loose["n_match"], loose["n_mismatch"], loose["flipped"]) == (3, 1, True)
+    exact = lg.label_agreement(df, "a", "b", exact=True).first()
+    assert (exact["n_match"], exact["n_mismatch"], exact["flipped"]) == (1, 3, False)
