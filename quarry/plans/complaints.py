@@ -115,8 +115,8 @@ def type_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.case_variants(_raw(spark, data_dir), "complaint_type", "folded_type", "n_spellings")
 
 
-def _type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = _requests(spark, data_dir, "complaint_type")
+def _type_counts(spark: SparkSession, data_dir: str, req: DataFrame | None = None) -> DataFrame:
+    req = req if req is not None else _requests(spark, data_dir, "complaint_type")
     return rel.frequency(req, _folded("complaint_type"), "complaint_type", "freq")
 
 
@@ -127,8 +127,8 @@ def type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("complaint_type", "freq", (F.col("pos") + 1).cast("int").alias("rank"))
 
 
-def _top_types(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return rel.top_k(_type_counts(spark, data_dir),
+def _top_types(spark: SparkSession, data_dir: str, k: int, req: DataFrame | None = None) -> DataFrame:
+    return rel.top_k(_type_counts(spark, data_dir, req),
                      [F.col("freq").desc(), F.col("complaint_type").asc()], k)
 
 
@@ -139,8 +139,9 @@ def noise_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.frequency(noisy, F.col("complaint_type"), "complaint_type", "n")
 
 
-def _top_city_groups(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    req = _requests(spark, data_dir, "city")
+def _top_city_groups(spark: SparkSession, data_dir: str, k: int,
+                     req: DataFrame | None = None) -> DataFrame:
+    req = req if req is not None else _requests(spark, data_dir, "city")
     named = req.where(F.col("city").isNotNull() & (F.col("city") != F.lit("None")))
     groups = rel.frequency(named, _folded("city"), "folded_city", "n")
     return rel.top_k(groups, [F.col("n").desc(), F.col("folded_city").asc()], k)
@@ -159,34 +160,43 @@ def top_city_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.top_k(groups, [F.col("n").desc(), F.col("city").asc_nulls_first()], 10)
 
 
-def _city_type_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = _requests(spark, data_dir, "complaint_type", "city")
-    cities = _top_city_groups(spark, data_dir, TOP_CITIES).select("folded_city")
+def _type_city_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests projected to (type, city).
+
+    The city and type breakdowns derive their top-k lists and their counts
+    from this one frame, so the copy-collapsing shuffle runs once and its
+    exchange is reused by every branch of the plan.
+    """
+    return _requests(spark, data_dir, "complaint_type", "city")
+
+
+def _city_type_counts(spark: SparkSession, data_dir: str, req: DataFrame) -> DataFrame:
+    cities = _top_city_groups(spark, data_dir, TOP_CITIES, req).select("folded_city")
     return (req.join(F.broadcast(cities), _folded("city") == F.col("folded_city"))
-            .select(F.upper("folded_city").alias("city"),
-                    _folded("complaint_type").alias("complaint_type")))
+            .groupBy(F.upper("folded_city").alias("city"), _folded("complaint_type").alias("complaint_type"))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_city_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per (city, lower-cased type) within the seven busiest cities."""
-    return (_city_type_requests(spark, data_dir).groupBy("city", "complaint_type")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return _city_type_counts(spark, data_dir, _type_city_requests(spark, data_dir))
 
 
 def type_city_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """For top types and busiest cities, each city's share of the type's total."""
-    types = _top_types(spark, data_dir, TOP_TYPES).select(
+    req = _type_city_requests(spark, data_dir)
+    types = _top_types(spark, data_dir, TOP_TYPES, req).select(
         "complaint_type", F.col("freq").alias("type_total"))
-    counts = top_city_type_counts(spark, data_dir)
-    joined = counts.join(F.broadcast(types), "complaint_type")
+    joined = _city_type_counts(spark, data_dir, req).join(F.broadcast(types), "complaint_type")
     return joined.select("complaint_type", "city", "n", "type_total",
                          (F.col("n") / F.col("type_total")).alias("share"))
 
 
 def stacked_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottom and top of each top type's bar segment within each busy city."""
-    types = _top_types(spark, data_dir, TOP_TYPES).select("complaint_type")
-    counts = top_city_type_counts(spark, data_dir).join(F.broadcast(types), "complaint_type")
+    req = _type_city_requests(spark, data_dir)
+    types = _top_types(spark, data_dir, TOP_TYPES, req).select("complaint_type")
+    counts = _city_type_counts(spark, data_dir, req).join(F.broadcast(types), "complaint_type")
     stacked = rel.running_bounds(counts, "city", "complaint_type", "n")
     return stacked.select("city", "complaint_type", "n", "bottom", "top")
 
@@ -277,7 +287,7 @@ def agency_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_query(spark, AGENCY_TYPE_COUNTS_QUERY, {"requests": req}, {"types": list(AGENCY_TYPES)})
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating the same results, for checking
 
 _VALID_SQL = r"""
 v AS (
