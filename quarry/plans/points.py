@@ -265,9 +265,8 @@ def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 
-def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-cluster k-means from the two rows with the least ids."""
-    rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1")
+def _kmeans_fit(spark: SparkSession, rows: DataFrame):
+    """Two-cluster Lloyd fit started from the rows with the two least point ids."""
     first = rows.orderBy("point_id").limit(2).collect()
     start = np.array([[r["x_0"], r["x_1"]] for r in first])
     cached = (rows.select("x_0", "x_1").repartition(spark.sparkContext.defaultParallelism)
@@ -276,6 +275,17 @@ def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
         centers, counts, wcss, _ = km.kmeans(cached, FEATURES, start)
     finally:
         cached.unpersist()
+    return centers, counts, wcss
+
+
+def _fit_centers(spark: SparkSession, rows: DataFrame) -> np.ndarray:
+    return _kmeans_fit(spark, rows)[0]
+
+
+def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-cluster k-means from the two rows with the least ids."""
+    rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1")
+    centers, counts, wcss = _kmeans_fit(spark, rows)
     data = [(c, float(centers[c, 0]), float(centers[c, 1]), int(counts[c]), float(wcss))
             for c in range(len(centers))]
     return spark.createDataFrame(data, "cluster int, c_0 double, c_1 double, n bigint, wcss double")
@@ -315,6 +325,30 @@ def kmeans_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "code int, c_0 double, c_1 double, distortion double, wcss double")
 
 
+def kmeans_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the two k-means clusters recover the class labels.
+
+    Clusters come from the same fit as ``kmeans_points``; cluster numbers are
+    arbitrary, so agreement is counted up to swapping 0 and 1.
+    """
+    rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1", "label")
+    centers = _fit_centers(spark, rows)
+    assigned = rows.select("label", km.nearest(km.squared_distances(FEATURES, centers)).alias("cluster"))
+    return lg.label_agreement(assigned, "label", "cluster", exact=False)
+
+
+def newton_fit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches and mismatches of the Newton-fitted classifier's hard labels with the classes."""
+    rows = _cached_design(spark, data_dir)
+    try:
+        theta = lg.newton(rows, FEATURES, NEWTON_STEPS)
+    finally:
+        rows.unpersist()
+    z = lg.linear_score(FEATURES, theta)
+    scored = _complete(spark, data_dir).select("label", lg.heaviside(z).cast("int").alias("predicted"))
+    return lg.label_agreement(scored, "label", "predicted", exact=True)
+
+
 COLUMN_EXTENT_SQL = """
 WITH l AS (SELECT 'x_0' AS feature, x_0 AS v FROM labeled_points UNION ALL
            SELECT 'x_1', x_1 FROM labeled_points)

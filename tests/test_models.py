@@ -214,3 +214,33 @@ def test_label_agreement_inverts_unless_exact(spark):
     assert (loose["n_match"], loose["n_mismatch"], loose["flipped"]) == (3, 1, True)
     exact = lg.label_agreement(df, "a", "b", exact=True).first()
     assert (exact["n_match"], exact["n_mismatch"], exact["flipped"]) == (1, 3, False)
+
+
+def test_fit_agreement_queries_match_numpy(spark, sf_small):
+    import duckdb
+
+    from quarry.plans import points
+
+    pts = np.array(duckdb.sql(f"SELECT point_id, x_0, x_1, label FROM '{sf_small}/labeled_points.parquet' "
+                              "WHERE x_0 IS NOT NULL AND x_1 IS NOT NULL ORDER BY point_id").fetchall(), dtype=float)
+    x, y = pts[:, 1:3], pts[:, 3]
+    X = np.column_stack([x, np.ones(len(y))])
+    t = np.zeros(3)
+    for _ in range(10):
+        p = 1 / (1 + np.exp(-X @ t))
+        t = t + np.linalg.solve((X.T * (p * (1 - p))) @ X, X.T @ (y - p))
+    pred = (X @ t > 0).astype(float)
+    got = points.newton_fit_agreement(spark, sf_small).first()
+    assert (got["n_match"], got["n_mismatch"]) == (int((pred == y).sum()), int((pred != y).sum()))
+    c = x[:2].copy()
+    for _ in range(100):
+        lab = ((x[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
+        new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(2)])
+        if np.abs(new - c).max() <= 1e-9:
+            c = new
+            break
+        c = new
+    lab = ((x[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
+    agree = int((lab == y).sum())
+    got = points.kmeans_label_agreement(spark, sf_small).first()
+    assert got["n_match"] == max(agree, len(y) - agree)
