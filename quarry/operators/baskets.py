@@ -3,7 +3,8 @@
 Counting is done in a single aggregation: every basket emits one key per item
 (``b`` null) and one per unordered pair ``a < b``, so item counts and pair
 counts share one scan and one shuffle, and partial aggregation collapses hot
-items (an item on most baskets) before the exchange.  Work per basket is
+items (an item on most baskets) before the exchange.  Keys are produced by
+two plain explodes over the sorted item array, not by nested lambdas.  Work per basket is
 quadratic in its number of distinct items, as for any pair counting.
 """
 
@@ -33,19 +34,20 @@ def item_and_pair_counts(baskets: DataFrame, items_col: str = "items",
                          group_cols: tuple[str, ...] = ()) -> DataFrame:
     """One aggregation giving item counts (``b`` null) and pair counts (``a < b``).
 
-    ``items`` must already hold distinct values.  ``weight_col`` counts a
-    basket that many times (used when equal baskets were pre-aggregated).
+    Each basket's items are sorted and de-duplicated, then exploded twice: an
+    item ``a`` at position p pairs with every item after p, plus one
+    ``(a, null)`` key for the item itself.  Both explodes are plain generators
+    inside generated code.  ``weight_col`` counts a basket that many times
+    (used when equal baskets were pre-aggregated).
     """
-    items = F.col(items_col)
-    singles = F.transform(items, lambda x: F.struct(x.alias("a"), F.lit(None).cast("string").alias("b")))
-    pairs = F.flatten(F.transform(
-        items, lambda x: F.transform(F.filter(items, lambda y: y > x),
-                                     lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    items = F.array_sort(F.array_distinct(F.col(items_col)))
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    keys = baskets.select(*group_cols, weight.alias("_w"),
-                          F.explode(F.concat(singles, pairs)).alias("k"))
-    return (keys.groupBy(*group_cols, F.col("k.a").alias("a"), F.col("k.b").alias("b"))
-            .agg(F.sum("_w").alias("n")))
+    sets = baskets.select(*group_cols, weight.alias("_w"), items.alias("_items"))
+    firsts = sets.select(*group_cols, "_w", "_items", F.posexplode("_items").alias("_p", "a"))
+    later = F.slice(F.col("_items"), F.col("_p") + 2, F.size("_items") - F.col("_p") - 1)
+    partners = F.concat(F.array(F.lit(None).cast("string")), later)
+    keys = firsts.select(*group_cols, "_w", "a", F.explode(partners).alias("b"))
+    return keys.groupBy(*group_cols, "a", "b").agg(F.sum("_w").alias("n"))
 
 
 def item_counts_from(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
