@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ingest as ing
 from quarry.operators import relational as rel
 from quarry.operators.positions import global_position
-from quarry.session import new_output_dir, read_table, shared_root, spread
+from quarry.session import new_output_dir, read_table, shared_root
 from quarry.sources.delimited import read_csv, write_csv
 
 TOP_TYPES = 25          # complaint types shown in the city breakdowns
@@ -40,7 +40,7 @@ def _requests(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def _valid_requests(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """Requests with a parsable creation time, with ``created_ts`` and ``untimed``."""
-    raw = spread(_raw(spark, data_dir).select("complaint_id", "created_date", "loaded_at", *cols))
+    raw = _raw(spark, data_dir).select("complaint_id", "created_date", "loaded_at", *cols)
     parsed = ing.with_parsed_stamp(raw).where(F.col("created_ts").isNotNull())
     picked = rel.collapse_copies(parsed.select("complaint_id", "created_ts", "loaded_at", *cols),
                                  "complaint_id", "loaded_at")
@@ -66,7 +66,7 @@ def complaint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrites it with the same content.
     """
     raw = spark.read.schema(ing.RAW_COMPLAINT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/complaint_log.parquet")
-    return ing.ingest(spread(raw), _store_dir(spark, data_dir))
+    return ing.ingest(raw, _store_dir(spark, data_dir))
 
 
 def complaint_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def complaint_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean request table as headered CSV and return it as read back."""
-    clean = ing.clean_requests(spread(_raw(spark, data_dir)))
+    clean = ing.clean_requests(_raw(spark, data_dir))
     out = new_output_dir(spark, "complaint_csv")
     write_csv(clean, out)
     return read_csv(spark, out, clean.schema)
