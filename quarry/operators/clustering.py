@@ -56,8 +56,21 @@ def kmeans(rows: DataFrame, cols: Sequence[str], start: np.ndarray, tol: float =
     Stops when no centre moves more than ``tol`` or after ``max_steps``.
     Returns (centres, counts and wcss of the last assignment, steps).
     """
+    centers, counts, wcss, step = np.asarray(start, dtype=float), None, 0.0, 0
+    for step, centers, counts, wcss in lloyd_path(rows, cols, start, tol, max_steps):
+        pass
+    if counts is None:
+        counts = np.zeros(len(centers), dtype=np.int64)
+    return centers, counts, wcss, step
+
+
+def lloyd_path(rows: DataFrame, cols: Sequence[str], start: np.ndarray, tol: float = 1e-9,
+               max_steps: int = 100):
+    """Yield (step, centres after the step, counts, wcss of the step's assignment) per step.
+
+    The within-cluster sum never rises from one step to the next.
+    """
     centers = np.asarray(start, dtype=float)
-    counts, wcss, step = np.zeros(len(centers), dtype=np.int64), 0.0, 0
     for step in range(1, max_steps + 1):
         sums, counts, wcss = lloyd_step(rows, cols, centers)
         new = centers.copy()
@@ -65,9 +78,9 @@ def kmeans(rows: DataFrame, cols: Sequence[str], start: np.ndarray, tol: float =
         new[filled] = sums[filled] / counts[filled, None]
         moved = np.sqrt(((new - centers) ** 2).sum(axis=1)).max()
         centers = new
+        yield step, centers, counts, wcss
         if moved <= tol:
-            break
-    return centers, counts, wcss, step
+            return
 
 
 def _recolor(k_starts: Sequence[tuple[int, int]], max_steps: int):

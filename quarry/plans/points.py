@@ -325,6 +325,21 @@ def kmeans_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "code int, c_0 double, c_1 double, distortion double, wcss double")
 
 
+def kmeans_wcss_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster squared distance and centres after every Lloyd step of the two-cluster fit."""
+    rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1")
+    first = rows.orderBy("point_id").limit(2).collect()
+    start = np.array([[r["x_0"], r["x_1"]] for r in first])
+    cached = (rows.select("x_0", "x_1").repartition(spark.sparkContext.defaultParallelism)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        data = [(step, float(wcss), [float(v) for v in centers.ravel()])
+                for step, centers, _, wcss in km.lloyd_path(cached, FEATURES, start)]
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(data, "step int, wcss double, centers array<double>")
+
+
 def kmeans_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the two k-means clusters recover the class labels.
 

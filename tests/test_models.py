@@ -244,3 +244,34 @@ def test_fit_agreement_queries_match_numpy(spark, sf_small):
     agree = int((lab == y).sum())
     got = points.kmeans_label_agreement(spark, sf_small).first()
     assert got["n_match"] == max(agree, len(y) - agree)
+
+
+def test_grouped_normal_fit_matches_numpy(spark):
+    rng = np.random.default_rng(8)
+    xs = rng.uniform(-1, 1, 60)
+    ys = 1 - 2 * xs + 0.5 * xs ** 2 + rng.normal(scale=0.01, size=60)
+    df = _xy(spark, xs, ys, parts=3).unionByName(_xy(spark, [1.0] * 5, [2.0] * 5, group="flat"))
+    got = {r["g"]: r for r in reg.grouped_normal_fit(df, "g", "x", "y", 2).collect()}
+    X = np.column_stack([xs ** k for k in range(3)])
+    assert np.allclose(got["g"]["coefficients"], np.linalg.solve(X.T @ X, X.T @ ys), rtol=1e-9)
+    assert got["flat"]["coefficients"] is None and got["flat"]["cond_gram"] is None
+
+
+def test_normal_vs_qr_and_wcss_path_queries(spark, sf_small):
+    from quarry.plans import points, series
+
+    rows = {r["dataset"]: r for r in series.normal_vs_qr(spark, sf_small).collect()}
+    assert rows
+    for r in rows.values():
+        if r["qr"] is None or r["normal"] is None:
+            assert r["max_rel_diff"] is None
+            continue
+        scale = max(abs(v) for v in r["qr"])
+        want = max(abs(a - b) for a, b in zip(r["normal"], r["qr"])) / scale
+        assert r["max_rel_diff"] == pytest.approx(want)
+        assert r["cond_gram"] > r["cond_x"]
+    path = points.kmeans_wcss_path(spark, sf_small).orderBy("step").collect()
+    wcss = [r["wcss"] for r in path]
+    assert all(b <= a * (1 + 1e-12) for a, b in zip(wcss, wcss[1:]))
+    final = {r["cluster"]: (r["c_0"], r["c_1"]) for r in points.kmeans_points(spark, sf_small).collect()}
+    assert path[-1]["centers"] == pytest.approx([*final[0], *final[1]])
