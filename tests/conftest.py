@@ -16,7 +16,9 @@ from quarry.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session("local[*]", app="quarry-tests", shuffle_partitions=8)
+    # Local mode runs every task in this JVM; the default 1 GB heap slows long sessions.
+    return build_session("local[*]", app="quarry-tests", shuffle_partitions=8,
+                         extra={"spark.driver.memory": "4g"})
 
 
 def data_root() -> str:
