@@ -81,9 +81,10 @@ def exclusive_prefix_sum(df: DataFrame, order_col: str, value_col: str, name: st
     driver (one number per partition); the running sum inside a partition is a
     window over that partition only.
     """
-    staged = _staged(df, [F.col(order_col).asc()], partitions)
-    with_part = staged.withColumn("_part", F.spark_partition_id())
-    with_part = checkpointed(with_part)
+    n = partitions or shuffle_partitions(df.sparkSession)
+    order = F.col(order_col).asc()
+    ranged = df.repartitionByRange(n, order).sortWithinPartitions(order)
+    with_part = checkpointed(ranged.withColumn("_part", F.spark_partition_id()))
     totals = [(r["_part"], r["t"]) for r in
               with_part.groupBy("_part").agg(F.sum(value_col).alias("t")).collect()]
     offsets = _offset_lookup([(p, t or 0) for p, t in totals])

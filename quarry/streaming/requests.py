@@ -2,12 +2,14 @@
 
 Rows are validated exactly as in the batch ingest; rows with a missing or
 unparsable creation time go to a quarantine sink.  Re-sent copies are dropped
-across micro-batches by streaming de-duplication on ``complaint_id`` (rows
-with one id are copies, so keeping the first arrival is the upsert).  The
-de-duplication keeps one key per request and no watermark, because a copy may
-arrive arbitrarily late; use the RocksDB state store for large key sets.
-Both sinks are file sinks with a checkpoint, so a restart from the saved
-progress neither loses nor repeats rows.
+across micro-batches by streaming de-duplication on ``complaint_id``.  Rows
+with one id are exact copies (the arrival time ``loaded_at`` included) and
+rows arrive in ``loaded_at`` order, so a watermark on ``loaded_at`` bounds
+the de-duplication state: an id is remembered for ``dedup_horizon`` of
+arrival time, after which no copy of it can still come.  Lateness of the
+creation time does not matter, since the watermark is on arrival time.  Both
+sinks are file sinks with a checkpoint, so a restart from the saved progress
+neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -23,16 +25,23 @@ CLEAN_COLUMNS = ("complaint_id", "created_ts", "untimed", "agency", "complaint_t
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def clean_stream(raw: DataFrame) -> DataFrame:
-    """Valid rows of a raw streaming frame, de-duplicated on complaint_id."""
+DEDUP_HORIZON = "30 days"  # how long, in arrival time, an id is remembered for de-duplication
+
+
+def clean_stream(raw: DataFrame, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Valid rows of a raw streaming frame, de-duplicated on complaint_id within the horizon."""
     parsed = ing.with_parsed_stamp(raw).where(F.col("created_ts").isNotNull())
-    once = parsed.dropDuplicates(["complaint_id"])
+    # Watermarks need a zoned timestamp; this copy of loaded_at only ages the state out.
+    arrived = parsed.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
+    once = (arrived.withWatermark("_arrived", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["complaint_id"]))
     return once.select("complaint_id", "created_ts", ing.untimed(F.col("created_ts")).alias("untimed"),
                        "agency", "complaint_type", "descriptor", "city", "loaded_at")
 
 
 def run_ingest_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Process every raw file now available under ``source`` (a folder or glob) and stop.
 
     ``out_dir`` holds the clean table (``clean``), the quarantine
@@ -45,7 +54,7 @@ def run_ingest_stream(spark: SparkSession, source: str, schema: T.StructType, ou
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(source)
-    clean = (clean_stream(raw).writeStream.format("parquet")
+    clean = (clean_stream(raw, dedup_horizon).writeStream.format("parquet")
              .option("path", f"{out_dir}/clean")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/clean")
              .outputMode("append").trigger(availableNow=True).start())
