@@ -20,17 +20,23 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On write an empty string is a quoted empty field, so it stays apart from null
+# (an unquoted empty field).  On read the quoted empty field is first turned
+# into a marker, since the reader would otherwise also match it to the null
+# text, and the marker is then replaced by the empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headered CSV files (overwriting ``path``)."""
-    (df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    (df.write.mode("overwrite").options(**_WRITE_OPTIONS)
      .option("quoteAll", "false").csv(path))
 
 
@@ -40,8 +46,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Multi-line mode keeps quoted line breaks inside a field; it reads each file
     in one task, so write many moderate files rather than one large one.
     """
-    return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    raw = (spark.read.options(**_READ_OPTIONS).option("multiLine", "true")
+           .option("mode", "FAILFAST").schema(schema).csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def read_whitespace_table(spark: SparkSession, path: str,
