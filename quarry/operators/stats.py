@@ -5,17 +5,19 @@ one task: rows are globally numbered in (group, value) order, each group's
 first position and size come from a small aggregate, and only the order
 statistics needed for interpolation are fetched back by position.  A group
 holding a large share of the rows is therefore spread over many range
-partitions.
+partitions.  Per-group samples rank only rows under a per-group hash
+threshold, never a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.positions import global_position
+from quarry.operators.relational import seeded_uniform
 
 Z95 = 1.959964  # two-sided 95% normal quantile
 
@@ -109,18 +111,35 @@ def mean_interval(df: DataFrame, group: str, value: str, z: float = Z95) -> Data
     return s.select(group, "n", "mean", (F.col("mean") - half).alias("lo"), (F.col("mean") + half).alias("hi"))
 
 
-def sample_per_group(df: DataFrame, group: str, id_col: str, k: int, seed: int) -> DataFrame:
-    """Up to ``k`` rows per group, the ones with the smallest seeded hash of their id.
+def sample_per_group(df: DataFrame, group: str, id_col: str, k: int, seed: int,
+                     oversample: float = 4.0) -> DataFrame:
+    """Up to ``k`` rows per group: the ones with the smallest seeded hash of their id.
 
-    Built on a global numbering in (group, hash, id) order, so a large group is
-    sorted across many tasks rather than in one.
+    Exact without sorting whole groups.  A small aggregate gives each group's
+    size; rows are kept when their hash is below a per-group threshold sized
+    for about ``oversample * k`` survivors, and only the survivors are ranked
+    by a window, so a group holding most rows sends ~4k rows, not all of them,
+    to one task.  A group left with fewer than min(k, size) survivors (vanishingly
+    rare) is taken whole instead, so the result is always exact.
     """
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = df.withColumn("_h", h)
-    pos = global_position(keyed, [F.col(group).asc_nulls_first(), F.col("_h").asc(), F.col(id_col).asc()], "_gp")
-    starts = pos.groupBy(group).agg(F.min("_gp").alias("_start"))
-    return (pos.join(starts, group).where(F.col("_gp") - F.col("_start") < k)
-            .drop("_h", "_gp", "_start"))
+    keyed = df.withColumn("_u", seeded_uniform(seed, F.col(id_col)))
+    sizes = keyed.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    margin = oversample * k + 8.0 * k ** 0.5
+    thresholds = sizes.select("_g", "_n", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")).alias("_t"))
+    same_group = F.col(group).eqNullSafe(F.col("_g"))
+    candidates = keyed.join(thresholds, same_group).where(F.col("_u") < F.col("_t"))
+    got = candidates.groupBy(F.col("_g").alias("_gg")).agg(F.count(F.lit(1)).alias("_got"))
+    short = (thresholds.join(got, F.col("_g").eqNullSafe(F.col("_gg")), "left")
+             .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_n"), F.lit(k)))
+             .select(F.col("_g").alias("_s")))
+    if short.limit(1).count():
+        whole = keyed.join(short, F.col(group).eqNullSafe(F.col("_s")), "left_semi")
+        candidates = (candidates.join(short, F.col("_g").eqNullSafe(F.col("_s")), "left_anti")
+                      .drop("_g", "_n", "_t").unionByName(whole))
+    else:
+        candidates = candidates.drop("_g", "_n", "_t")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("_u", id_col))
+    return candidates.withColumn("_r", rank).where(F.col("_r") <= k).drop("_u", "_r")
 
 
 def category_index(df: DataFrame, col: str, name: str) -> DataFrame:

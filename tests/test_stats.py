@@ -100,3 +100,14 @@ def test_pca_components_match_numpy(spark, sf_small):
         v = np.array([by[(k + 1, c)]["loading"] for c in cols])
         assert abs(abs(v @ vt[k]) - 1) < 1e-8
         assert by[(k + 1, cols[0])]["variance"] == pytest.approx(s[k] ** 2 / len(x), rel=1e-8)
+
+
+def test_sample_fallback_for_short_groups_gives_the_same_rows(spark):
+    df = spark.range(3000).select(F.col("id"), F.when(F.col("id") % 10 == 0, None).otherwise(
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b")).alias("g"))
+    normal = stats.sample_per_group(df, "g", "id", 200, 9)
+    # With no oversampling most groups fall short of 200 survivors and are taken whole.
+    forced = stats.sample_per_group(df, "g", "id", 200, 9, oversample=0.0)
+    a = sorted((r["g"] or "", r["id"]) for r in normal.collect())
+    b = sorted((r["g"] or "", r["id"]) for r in forced.collect())
+    assert a == b and len(a) == 600
