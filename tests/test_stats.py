@@ -111,3 +111,35 @@ def test_sample_fallback_for_short_groups_gives_the_same_rows(spark):
     a = sorted((r["g"] or "", r["id"]) for r in normal.collect())
     b = sorted((r["g"] or "", r["id"]) for r in forced.collect())
     assert a == b and len(a) == 600
+
+
+def test_series_sample_takes_min_200_per_set_with_colour_rank(spark, sf_mid):
+    import duckdb
+
+    sizes = dict(duckdb.sql(f"SELECT dataset, count(*) FROM '{sf_mid}/xy_series.parquet' GROUP BY 1").fetchall())
+    got = series.series_sample(spark, sf_mid).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r["dataset"], []).append(r)
+    assert {d: len(v) for d, v in per.items()} == {d: min(200, n) for d, n in sizes.items()}
+    names = sorted(sizes)
+    assert all(r["color"] == names.index(r["dataset"]) for r in got)
+    own = dict(((o, d), (x, y)) for o, d, x, y in duckdb.sql(
+        f"SELECT obs_id, dataset, x, y FROM '{sf_mid}/xy_series.parquet'").fetchall())
+    assert all(own[(r["obs_id"], r["dataset"])] == (r["x"], r["y"]) for r in got)
+    again = sorted(r["obs_id"] for r in series.series_sample(spark, sf_mid).collect())
+    assert again == sorted(r["obs_id"] for r in got)
+
+
+def test_initial_centers_and_jitter_are_repeatable(spark, sf_small):
+    a = sorted(tuple(r) for r in points.initial_centers(spark, sf_small).collect())
+    b = sorted(tuple(r) for r in points.initial_centers(spark, sf_small).collect())
+    assert a == b and len({r[0] for r in a}) == 5 and all(None not in r for r in a)
+    j = series.jitter_columns(spark, sf_small).collect()
+    import duckdb
+
+    base = dict((o, (x, y)) for o, x, y in duckdb.sql(f"SELECT obs_id, x, y FROM '{sf_small}/xy_series.parquet'").fetchall())
+    for r in j:
+        x, y = base[r["obs_id"]]
+        assert abs(r["one_j"] - 1.0) <= 0.01 and abs(r["x_j"] - x) <= 0.01
+        assert (y is None and r["y_j"] is None) or abs(r["y_j"] - y) <= 0.01
