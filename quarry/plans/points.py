@@ -416,3 +416,29 @@ SELECT CASE WHEN use_a THEN 'A' ELSE 'B' END AS lattice,
        CAST(CASE WHEN use_a THEN ia ELSE ib END AS INTEGER) AS i,
        CAST(CASE WHEN use_a THEN ja ELSE jb END AS INTEGER) AS j, count(*)::BIGINT AS n
 FROM d GROUP BY ALL"""
+
+_SCORED_SQL = """
+s AS (SELECT x_0, x_1, 1.0::DOUBLE AS intercept, label::DOUBLE AS y,
+             1.0 / (1.0 + exp(-(2.0 * x_0 + 1.5 * x_1 + 0.5))) AS p
+      FROM labeled_points WHERE x_0 IS NOT NULL AND x_1 IS NOT NULL)"""
+
+LOGISTIC_GRADIENT_SQL = f"""
+WITH {_SCORED_SQL}
+SELECT * FROM (
+  SELECT 'x_0' AS term, sum(x_0 * (y - p)) AS value FROM s UNION ALL
+  SELECT 'x_1', sum(x_1 * (y - p)) FROM s UNION ALL
+  SELECT 'intercept', sum(y - p) FROM s)"""
+
+LIKELIHOOD_HESSIAN_SQL = f"""
+WITH {_SCORED_SQL},
+l AS (SELECT t.term, t.v, p, row_id FROM (SELECT *, row_number() OVER () AS row_id FROM s) r,
+      LATERAL (VALUES ('x_0', r.x_0), ('x_1', r.x_1), ('intercept', r.intercept)) AS t(term, v))
+SELECT a.term AS row_term, b.term AS col_term, -sum(a.v * b.v * a.p * (1 - a.p)) AS value
+FROM l a JOIN l b USING (row_id) GROUP BY 1, 2"""
+
+CLUSTER_ASSIGNMENT_SQL = """
+WITH d AS (SELECT point_id, [(x_0 - 0.734) ^ 2 + (x_1 - 0.240) ^ 2, (x_0 + 0.522) ^ 2 + (x_1 + 1.031) ^ 2] AS d2
+           FROM labeled_points WHERE x_0 IS NOT NULL AND x_1 IS NOT NULL)
+SELECT point_id, d2, CASE WHEN d2[2] < d2[1] THEN 1 ELSE 0 END::INTEGER AS cluster,
+       sum(list_min(d2)) OVER () AS wcss
+FROM d"""

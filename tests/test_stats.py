@@ -71,6 +71,9 @@ SQL_CHECKED = {
     "predict_labels": (points, points.PREDICT_LABELS_SQL),
     "misclassified_points": (points, points.MISCLASSIFIED_POINTS_SQL),
     "log_likelihood": (points, points.LOG_LIKELIHOOD_SQL),
+    "logistic_gradient": (points, points.LOGISTIC_GRADIENT_SQL),
+    "likelihood_hessian": (points, points.LIKELIHOOD_HESSIAN_SQL),
+    "cluster_assignment": (points, points.CLUSTER_ASSIGNMENT_SQL),
     "gram_matrix": (points, points.GRAM_MATRIX_SQL),
     "hexbin_counts": (points, points.HEXBIN_COUNTS_SQL),
     "region_long_form": (nutrients, nutrients.REGION_LONG_FORM_SQL),
