@@ -349,7 +349,7 @@ g AS (SELECT city, count(*)::BIGINT AS n FROM q GROUP BY 1)
 SELECT city, n, CAST(row_number() OVER (ORDER BY n DESC, city ASC NULLS FIRST) AS INTEGER) AS rank
 FROM g ORDER BY n DESC, city ASC NULLS FIRST LIMIT 10"""
 
-_TOP7_SQL = """
+_BUSY_CITIES_TOP_TYPES_SQL = """
 c7 AS (SELECT lower(city) AS fc, count(*) AS n FROM q
        WHERE city IS NOT NULL AND city <> 'None' GROUP BY 1 ORDER BY n DESC, fc LIMIT 7),
 t25 AS (SELECT lower(complaint_type) AS ft, count(*) AS type_total FROM q
@@ -358,17 +358,17 @@ ct AS (SELECT upper(c7.fc) AS city, lower(q.complaint_type) AS complaint_type, c
        FROM q JOIN c7 ON lower(q.city) = c7.fc GROUP BY 1, 2)"""
 
 TOP_CITY_TYPE_COUNTS_SQL = f"""
-WITH {_REQ_SQL}, {_TOP7_SQL}
+WITH {_REQ_SQL}, {_BUSY_CITIES_TOP_TYPES_SQL}
 SELECT city, complaint_type, n FROM ct"""
 
 TYPE_CITY_SHARES_SQL = f"""
-WITH {_REQ_SQL}, {_TOP7_SQL}
+WITH {_REQ_SQL}, {_BUSY_CITIES_TOP_TYPES_SQL}
 SELECT ct.complaint_type, ct.city, ct.n, t25.type_total::BIGINT AS type_total,
        ct.n / t25.type_total AS share
 FROM ct JOIN t25 ON ct.complaint_type = t25.ft"""
 
 STACKED_CITY_TOTALS_SQL = f"""
-WITH {_REQ_SQL}, {_TOP7_SQL},
+WITH {_REQ_SQL}, {_BUSY_CITIES_TOP_TYPES_SQL},
 s AS (SELECT ct.* FROM ct JOIN t25 ON ct.complaint_type = t25.ft)
 SELECT city, complaint_type, n,
        (coalesce(sum(n) OVER (PARTITION BY city ORDER BY complaint_type
