@@ -49,7 +49,7 @@ def design(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
 
 
 def summary(rows: DataFrame, cols: Sequence[str], theta: Sequence[float],
-            hessian: bool = True) -> dict:
+            hessian: bool = True, likelihood: bool = True) -> dict:
     """Gradient Xᵀ(y - p), Hessian -Xᵀ diag(p(1 - p)) X, log-likelihood and m at theta.
 
     The design has the features ``cols`` and a trailing constant 1.
@@ -59,14 +59,16 @@ def summary(rows: DataFrame, cols: Sequence[str], theta: Sequence[float],
     p = sigmoid(z)
     y = F.col("_y")
     d = len(x)
-    aggs = [F.sum(loglik_term(z, y)).alias("ll"), F.count(F.lit(1)).alias("m")]
+    aggs = [F.count(F.lit(1)).alias("m")]
+    if likelihood:
+        aggs.append(F.sum(loglik_term(z, y)).alias("ll"))
     aggs += [F.sum(x[j] * (y - p)).alias(f"g{j}") for j in range(d)]
     if hessian:
         w = p * (1.0 - p)
         aggs += [F.sum(x[j] * x[k] * w).alias(f"h{j}_{k}") for j in range(d) for k in range(j, d)]
     row = rows.agg(*aggs).first()
     g = np.array([row[f"g{j}"] or 0.0 for j in range(d)])
-    out = {"ll": row["ll"], "m": row["m"], "gradient": g}
+    out = {"ll": row["ll"] if likelihood else None, "m": row["m"], "gradient": g}
     if hessian:
         h = np.zeros((d, d))
         for j in range(d):
@@ -94,7 +96,7 @@ def gradient_ascent(rows: DataFrame, cols: Sequence[str], steps: int, rate: floa
     theta = np.zeros(len(cols) + 1)
     path = [theta.copy()]
     for _ in range(steps):
-        s = summary(rows, cols, theta, hessian=False)
+        s = summary(rows, cols, theta, hessian=False, likelihood=False)
         g = s["gradient"] / s["m"] if scaled and s["m"] else s["gradient"]
         theta = theta + rate * g
         path.append(theta.copy())
