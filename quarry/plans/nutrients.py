@@ -64,6 +64,26 @@ def low_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "k int, error double")
 
 
+def pca_low_rank_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and rank k = 0..6, the squared error of its rank-k reconstruction.
+
+    The error of a centred row x is |x|^2 minus its squared coordinates on the
+    first k components (the components are orthonormal), written as column
+    expressions on every row.  Summed over products it gives ``low_rank_error``.
+    """
+    means, _, _, vt = _axes(spark, data_dir)
+    rows = pca.complete_rows(_table(spark, data_dir), REGIONS)
+    centred = [F.col(c) - F.lit(float(mu)) for c, mu in zip(REGIONS, means)]
+    norm2 = sum((c * c for c in centred[1:]), centred[0] * centred[0])
+    coords = [pca.projection(REGIONS, means, vt[j]) for j in range(len(REGIONS))]
+    errors, captured = [], F.lit(0.0)
+    for k in range(len(REGIONS) + 1):
+        errors.append(F.struct(F.lit(k).alias("k"), F.greatest(norm2 - captured, F.lit(0.0)).alias("error")))
+        if k < len(REGIONS):
+            captured = captured + coords[k] * coords[k]
+    return rows.select("product_id", F.inline(F.array(*errors)))
+
+
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population covariance of every ordered pair of regions over complete rows."""
     rows = pca.complete_rows(_table(spark, data_dir), REGIONS)

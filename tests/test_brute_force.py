@@ -204,3 +204,21 @@ def test_recolor_images_matches_per_image_kmeans(spark, sf_small):
         want = np.trunc(c[labels]).astype(int)
         for i, (a, b) in enumerate(sub[:, 1:3]):
             assert got[(int(image), int(a), int(b))] == tuple(want[i])
+
+
+def test_per_product_reconstruction_errors_sum_to_the_total(spark, sf_small):
+    cols = list(nutrients.REGIONS)
+    x = _np(sf_small, f"SELECT product_id, {', '.join(cols)} FROM nutrient_table WHERE "
+                      + " AND ".join(f"{c} IS NOT NULL" for c in cols))
+    xc = x[:, 1:] - x[:, 1:].mean(0)
+    vt = np.linalg.svd(xc, full_matrices=False)[2]
+    got = {(int(r["product_id"]), r["k"]): r["error"]
+           for r in nutrients.pca_low_rank_reconstruction(spark, sf_small).collect()}
+    for pid, row in zip(x[:10, 0], xc[:10]):
+        for k in (0, 2, 6):
+            approx = row @ vt[:k].T @ vt[:k]
+            assert got[(int(pid), k)] == pytest.approx(np.sum((row - approx) ** 2), rel=1e-6, abs=1e-9)
+    totals = {r["k"]: r["error"] for r in nutrients.low_rank_error(spark, sf_small).collect()}
+    for k in range(7):
+        s = sum(v for (_, kk), v in got.items() if kk == k)
+        assert s == pytest.approx(totals[k], rel=1e-6, abs=1e-6 * totals[0])
