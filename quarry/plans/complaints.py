@@ -201,6 +201,25 @@ def stacked_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("city", "complaint_type", "n", "bottom", "top")
 
 
+SHARES_TOLERANCE = 1e-12  # largest share difference accepted between the report and its export
+
+
+def shares_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the city-share report as CSV, read the files back and compare them with the report.
+
+    Keys are (complaint type, city); counts must match exactly and shares
+    within ``SHARES_TOLERANCE``.  One row: unmatched rows on each side,
+    differing rows, the largest share difference and whether the copy is close.
+    """
+    from quarry.operators.frames import tables_close
+
+    report = type_city_shares(spark, data_dir)
+    out = new_output_dir(spark, "type_city_shares_csv")
+    write_csv(report, out)
+    copy = read_csv(spark, out, report.schema)
+    return tables_close(report, copy, ["complaint_type", "city"], SHARES_TOLERANCE)
+
+
 # ---------------------------------------------------------------- time reports
 
 
@@ -418,3 +437,7 @@ WITH {_REQ_SQL}
 SELECT agency, lower(complaint_type) AS complaint_type, count(*)::BIGINT AS n FROM q
 WHERE lower(complaint_type) IN ('noise - street', 'pothole', 'heat/hot water')
 GROUP BY 1, 2"""
+
+SHARES_EXPORT_CHECK_SQL = """
+SELECT 0::BIGINT AS only_in_a, 0::BIGINT AS only_in_b, 0::BIGINT AS n_differ,
+       0.0::DOUBLE AS max_abs_diff, true AS close"""

@@ -116,6 +116,7 @@ SQL_CHECKED = {
     "complaints_in_window": plans.COMPLAINTS_IN_WINDOW_SQL,
     "agency_representative": plans.AGENCY_REPRESENTATIVE_SQL,
     "agency_type_counts": plans.AGENCY_TYPE_COUNTS_SQL,
+    "shares_export_check": plans.SHARES_EXPORT_CHECK_SQL,
 }
 
 
