@@ -23,13 +23,22 @@ Z95 = 1.959964  # two-sided 95% normal quantile
 
 
 def group_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str],
+                    approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per group, linear-interpolation quantiles of non-null ``value``.
 
     The p-quantile of n sorted values v[0..n-1] is v[lo] + (h - lo)(v[hi] - v[lo])
     with h = (n - 1) p, lo = floor(h), hi = ceil(h).
+
+    With ``approximate`` the quantiles come from ``percentile_approx`` in one
+    partially aggregated pass instead: an observed value whose rank is within
+    about n / ``accuracy`` of the exact one, with no interpolation.
     """
     groups = list(groups)
+    if approximate:
+        q = F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy)
+        per = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(q.alias("_q"))
+        return per.select(*groups, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     data = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
     pos = global_position(data, order, "_gp")
@@ -54,14 +63,18 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     return fetched.groupBy(*groups).agg(*aggs)
 
 
-def describe(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """count, mean, std (n - 1), min, q25, q50, q75, max of non-null ``value`` per group."""
+def describe(df: DataFrame, groups: Sequence[str], value: str, approximate: bool = False) -> DataFrame:
+    """count, mean, std (n - 1), min, q25, q50, q75, max of non-null ``value`` per group.
+
+    ``approximate`` takes the quartiles from ``percentile_approx`` (see
+    :func:`group_quantiles`).
+    """
     groups = list(groups)
     v = F.col(value)
     basic = df.where(v.isNotNull()).groupBy(*groups).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).cast("double").alias("min"), F.max(v).cast("double").alias("max"))
-    quart = group_quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    quart = group_quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"], approximate)
     return basic.join(quart, groups).select(*groups, "count", "mean", "std", "min", "q25", "q50",
                                             "q75", "max")
 

@@ -146,3 +146,15 @@ def test_initial_centers_and_jitter_are_repeatable(spark, sf_small):
         x, y = base[r["obs_id"]]
         assert abs(r["one_j"] - 1.0) <= 0.01 and abs(r["x_j"] - x) <= 0.01
         assert (y is None and r["y_j"] is None) or abs(r["y_j"] - y) <= 0.01
+
+
+def test_approximate_quartiles_are_observed_values_of_nearby_rank(spark):
+    rng = np.random.default_rng(6)
+    vals = list(rng.normal(size=5000))
+    df = _values(spark, {"g": vals})
+    got = stats.describe(df, ["g"], "v", approximate=True).first()
+    ordered = np.sort(vals)
+    for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        assert got[name] in set(vals)
+        rank = int(np.searchsorted(ordered, got[name]))
+        assert abs(rank - p * (len(vals) - 1)) <= 5000 / 10_000 * 2 + 1
