@@ -24,6 +24,8 @@ _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
 _FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]  # A-Z hash as a-z
+_PLAIN_VALUE = _FOLDED_VALUE.copy()
+_PLAIN_VALUE[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -70,12 +72,16 @@ class WordChunk:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, fold_case: bool = False) -> np.ndarray:
-        """A 64-bit hash for each word; ``fold_case`` treats A-Z as a-z."""
+    def hashes(self, fold_case: bool = False, plain: bool = False) -> np.ndarray:
+        """A 64-bit hash for each word.
+
+        ``fold_case`` treats A-Z as a-z; ``plain`` does so too and ignores ASCII
+        punctuation at a word's end.
+        """
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
         power, inverse = _power_tables(_BYTE_BASE, len(self.data))
-        total = (_FOLDED_VALUE if fold_case else _BYTE_VALUE)[self.data]
+        total = (_PLAIN_VALUE if plain else _FOLDED_VALUE if fold_case else _BYTE_VALUE)[self.data]
         total *= power[: len(total)]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(total, dtype=np.uint64)])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
