@@ -72,11 +72,11 @@ class WordChunk:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, fold_case: bool = False, plain: bool = False) -> np.ndarray:
+    def hashes(self, fold_case: bool = False, plain: bool = False, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash for each word.
 
         ``fold_case`` treats A-Z as a-z; ``plain`` does so too and ignores ASCII
-        punctuation at a word's end.
+        punctuation at a word's end.  ``first_bytes`` hashes only the beginning of each word.
         """
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
@@ -84,7 +84,8 @@ class WordChunk:
         total = (_PLAIN_VALUE if plain else _FOLDED_VALUE if fold_case else _BYTE_VALUE)[self.data]
         total *= power[: len(total)]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(total, dtype=np.uint64)])
-        return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
+        ends = self.ends if first_bytes is None else np.minimum(self.ends, self.starts + first_bytes)
+        return mix((total[ends] - total[self.starts]) * inverse[self.starts])
 
     def row_words(self, row: int) -> list[bytes]:
         lo, hi = self.rows[row], self.rows[row + 1]
