@@ -95,18 +95,28 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def _letters(words: np.ndarray) -> np.ndarray:
+    """The low half of each word hash: enough to tell sequences of many words apart."""
+    return np.ascontiguousarray(words).view(np.uint32)[::2]
+
+
 def _zones(docs: DataFrame, repeated, passage: int) -> DataFrame:
-    """``(zone, shard, words)``: the word hashes around repeated anchors; ``docs`` is ``(shard, text)``."""
+    """``(zone, shard, words)``: the letters around repeated anchors; ``docs`` is ``(shard, text)``.
+
+    A task sends the letters of equal zones once, and null after that.
+    """
     def cut(batches):
+        table, sent = np.unpackbits(repeated.value, bitorder="little").view(bool), set()
         for batch in batches:
             shards, out = batch.column(0).to_pylist(), ([], [], [])
-            table = np.unpackbits(repeated.value, bitorder="little").view(bool)
             for row, words, _, anchors in _windows(batch.column(1), passage):
                 for start, stop in _runs(table[_marks(anchors)]):
                     part = words[start: stop + passage - 1]
-                    out[0].append(int(mix(window_hashes(part, len(part)) + np.uint64(len(part)))[0].view(np.int64)))
+                    zone = int(mix(window_hashes(part, len(part)) + np.uint64(len(part)))[0].view(np.int64))
+                    out[0].append(zone)
                     out[1].append(shards[row])
-                    out[2].append(part.tobytes())
+                    out[2].append(None if zone in sent else _letters(part).tobytes())
+                    sent.add(zone)
             yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()),
                                               pa.array(out[2], pa.binary())], ["zone", "shard", "words"])
 
@@ -118,7 +128,8 @@ def _passages(zones: DataFrame, passage: int) -> DataFrame:
     def windows(batches):
         for batch in batches:
             for zone, n, words in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = window_hashes(np.frombuffer(words, np.uint64), passage).view(np.int64)
+                letters = np.frombuffer(words, np.uint32).astype(np.uint64)
+                hashes = window_hashes(letters, passage).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(hashes), zone)), pa.array(np.arange(len(hashes), dtype=np.int32)),
                      pa.array(np.full(len(hashes), n)), pa.array(hashes)], ["zone", "place", "n", "window"])
@@ -127,7 +138,7 @@ def _passages(zones: DataFrame, passage: int) -> DataFrame:
         for batch in batches:
             out = ([], [])
             for zone, words, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                words = np.frombuffer(words, np.uint64)
+                words = np.frombuffer(words, np.uint32)
                 flags = np.zeros(len(words) - passage + 1, bool)
                 flags[places.values.to_numpy()] = True
                 for start, stop in _runs(flags):
@@ -167,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> D
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SHARD_BYTES + 1)).cast("int").alias("shard")
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, passage))
     zones = checkpointed(_zones(docs.select(shard, "text"), repeated, passage))
-    merged = checkpointed(zones.groupBy("zone").agg(F.count("*").alias("n"), F.first("words").alias("words")))
+    merged = checkpointed(zones.groupBy("zone").agg(F.count("*").alias("n"), F.first("words", ignorenulls=True).alias("words")))
     passages = zones.select("zone", "shard").distinct().join(_passages(merged, passage), "zone").select("shard", "words")
 
     def locate(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -175,12 +186,12 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> D
 
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
         for words in set(found["words"].to_pylist()):
-            letters = np.frombuffer(words, np.uint32)[::2].tolist()  # the low half of each hash
+            letters = np.frombuffer(words, np.uint32).tolist()
             automaton.add_word(tuple(letters), len(letters))
         automaton.make_automaton()
         n_words, n_removed, kept = [], [], []
         for chunk in word_chunks(texts["text"]):
-            letters = chunk.hashes().view(np.uint32)[::2]
+            letters = _letters(chunk.hashes())
             for row, (start, stop) in enumerate(zip(chunk.bounds[:-1], chunk.bounds[1:])):
                 words = chunk.row_words(row)
                 if len(automaton) and stop - start >= passage:
