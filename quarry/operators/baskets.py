@@ -1,11 +1,10 @@
 """Association rules with one item on each side.
 
-Counting is done in a single aggregation: every basket emits one key per item
-(``b`` null) and one per unordered pair ``a < b``, so item counts and pair
-counts share one scan and one shuffle, and partial aggregation collapses hot
-items (an item on most baskets) before the exchange.  Keys are produced by
-two plain explodes over the sorted item array, not by nested lambdas.  Work per basket is
-quadratic in its number of distinct items, as for any pair counting.
+Items and pairs are counted apart: items by a plain explode, pairs by one
+explode of every item with the items after it, so pairs are generated once.
+Partial aggregation collapses hot items (an item on most baskets) before the
+exchange.  Work per basket is quadratic in its number of distinct items, as for
+any pair counting.
 """
 
 from __future__ import annotations
@@ -29,78 +28,49 @@ def _regex_literal(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def item_and_pair_counts(baskets: DataFrame, items_col: str = "items",
-                         weight_col: str | None = None,
-                         group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """One aggregation giving item counts (``b`` null) and pair counts (``a < b``).
+def item_counts(baskets: DataFrame, items_col: str = "items", weight_col: str | None = None,
+                group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Number of baskets holding each item; ``weight_col`` counts a basket that many times."""
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    return (baskets.select(*group_cols, weight.alias("_w"), F.explode(F.array_distinct(items_col)).alias("item"))
+            .groupBy(*group_cols, "item").agg(F.sum("_w").alias("item_count")))
+
 
-    Each basket's items are sorted and de-duplicated, then exploded twice: an
-    item ``a`` at position p pairs with every item after p, plus one
-    ``(a, null)`` key for the item itself.  Both explodes are plain generators
-    inside generated code.  ``weight_col`` counts a basket that many times
-    (used when equal baskets were pre-aggregated).
+def pair_counts(baskets: DataFrame, items_col: str = "items", weight_col: str | None = None,
+                group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Ordered pairs of distinct co-occurring items with their basket counts.
+
+    Unordered pairs are counted and then turned both ways, so half as many keys
+    are shuffled.  An item pairs with every later item of the sorted basket.
     """
     items = F.array_sort(F.array_distinct(F.col(items_col)))
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    sets = baskets.select(*group_cols, weight.alias("_w"), items.alias("_items"))
-    firsts = sets.select(*group_cols, "_w", "_items", F.posexplode("_items").alias("_p", "a"))
+    firsts = baskets.select(*group_cols, weight.alias("_w"), items.alias("_items")).select(
+        *group_cols, "_w", "_items", F.posexplode("_items").alias("_p", "a"))
     later = F.slice(F.col("_items"), F.col("_p") + 2, F.size("_items") - F.col("_p") - 1)
-    partners = F.concat(F.array(F.lit(None).cast("string")), later)
-    keys = firsts.select(*group_cols, "_w", "a", F.explode(partners).alias("b"))
-    return keys.groupBy(*group_cols, "a", "b").agg(F.sum("_w").alias("n"))
-
-
-def item_counts_from(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    return counts.where(F.col("b").isNull()).select(
-        *group_cols, F.col("a").alias("item"), F.col("n").alias("item_count"))
-
-
-def pair_counts_from(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Both directions of every unordered pair, without a second shuffle."""
+    counts = (firsts.select(*group_cols, "_w", "a", F.explode(later).alias("b"))
+              .groupBy(*group_cols, "a", "b").agg(F.sum("_w").alias("pair_count")))
     both = F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
                    F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (counts.where(F.col("b").isNotNull())
-            .select(*group_cols, F.col("n").alias("pair_count"), F.inline(both))
+    return (counts.select(*group_cols, "pair_count", F.inline(both))
             .select(*group_cols, "a", "b", "pair_count"))
 
 
-def item_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
-    """Number of baskets holding each item."""
-    return (baskets.select(F.explode(items_col).alias("item"))
-            .groupBy("item").agg(F.count(F.lit(1)).alias("item_count")))
-
-
-def pair_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
-    """Ordered pairs of distinct co-occurring items with their basket counts."""
-    return pair_counts_from(item_and_pair_counts(baskets, items_col))
-
-
-def rules_from_counts(counts: DataFrame, threshold: float, min_count: int = 0,
-                      group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Rules a => b with pair_count / antecedent_count >= ``threshold``.
+def association_rules(baskets: DataFrame, threshold: float, min_count: int = 0, items_col: str = "items",
+                      weight_col: str | None = None, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Rules a => b with pair_count / antecedent_count >= ``threshold``, within each group.
 
     ``min_count`` filters antecedents only (rare consequents stay); the filter
     is applied to the item counts before the join, shrinking its build side.
     """
-    items = item_counts_from(counts, group_cols)
-    if min_count > 0:
-        items = items.where(F.col("item_count") >= min_count)
-    items = items.withColumnRenamed("item", "antecedent").withColumnRenamed(
-        "item_count", "antecedent_count")
-    pairs = (pair_counts_from(counts, group_cols)
-             .withColumnRenamed("a", "antecedent").withColumnRenamed("b", "consequent"))
-    joined = pairs.join(items, [*group_cols, "antecedent"])
+    items = (item_counts(baskets, items_col, weight_col, group_cols).where(F.col("item_count") >= min_count)
+             .withColumnsRenamed({"item": "antecedent", "item_count": "antecedent_count"}))
+    pairs = (pair_counts(baskets, items_col, weight_col, group_cols)
+             .withColumnsRenamed({"a": "antecedent", "b": "consequent"}))
     confidence = F.col("pair_count") / F.col("antecedent_count")
-    return (joined.withColumn("confidence", confidence)
+    return (pairs.join(items, [*group_cols, "antecedent"]).withColumn("confidence", confidence)
             .where(F.col("confidence") >= F.lit(threshold))
-            .select(*group_cols, "antecedent", "consequent", "pair_count",
-                    "antecedent_count", "confidence"))
-
-
-def association_rules(baskets: DataFrame, threshold: float, min_count: int = 0,
-                      items_col: str = "items") -> DataFrame:
-    """All one-item rules over ``baskets`` meeting the confidence threshold."""
-    return rules_from_counts(item_and_pair_counts(baskets, items_col), threshold, min_count)
+            .select(*group_cols, "antecedent", "consequent", "pair_count", "antecedent_count", "confidence"))
 
 
 def rule_report(rules: DataFrame, decimals: int = 3) -> DataFrame:

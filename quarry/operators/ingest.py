@@ -25,8 +25,10 @@ RAW_COMPLAINT_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+REQUEST_COLUMNS = ("complaint_id", "created_ts", "agency", "complaint_type", "descriptor", "city", "loaded_at")
+
 # Text layout of a creation time: date, a space, time with exactly three fraction digits.
-STAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})$"
+STAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})\z"
 
 
 def parse_stamp(text: Column) -> Column:
@@ -65,10 +67,12 @@ def clean_requests(raw: DataFrame) -> DataFrame:
     Copies collapse to the row with the latest ``loaded_at``, then the least
     row, in one partially aggregated pass.
     """
-    parsed = with_parsed_stamp(raw).where(F.col("created_ts").isNotNull())
-    cols = ["complaint_id", "created_ts", "agency", "complaint_type", "descriptor", "city",
-            "loaded_at"]
-    one = collapse_copies(parsed.select(*cols), "complaint_id", "loaded_at")
+    return latest_requests(with_parsed_stamp(raw).where(F.col("created_ts").isNotNull()))
+
+
+def latest_requests(valid: DataFrame) -> DataFrame:
+    """The latest copy of each request among valid rows with a parsed ``created_ts``."""
+    one = collapse_copies(valid.select(*REQUEST_COLUMNS), "complaint_id", "loaded_at")
     return one.select("complaint_id", "created_ts", untimed(F.col("created_ts")).alias("untimed"),
                       "agency", "complaint_type", "descriptor", "city", "loaded_at")
 

@@ -25,15 +25,17 @@ def _staged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
     return checkpointed(ranged)
 
 
-def _offset_lookup(counts: list[tuple[int, int]]) -> Column:
-    """A literal map from partition index to the rows in earlier partitions."""
-    running, pairs = 0, []
-    for part, n in sorted(counts):
-        pairs += [F.lit(part), F.lit(running)]
+def _with_offset(df: DataFrame, sizes: list[tuple[int, int]]) -> DataFrame:
+    """``df`` with ``_offset``: the sum of the sizes of all partitions before its ``_part``.
+
+    The offsets, one row per partition, are joined as a broadcast table.
+    """
+    running, rows = 0, []
+    for part, n in sorted(sizes):
+        rows.append((part, running))
         running += n
-    if not pairs:
-        return F.create_map(F.lit(0), F.lit(0))
-    return F.create_map(*pairs)
+    offsets = df.sparkSession.createDataFrame(rows, "_part long, _offset long")
+    return df.join(F.broadcast(offsets), "_part")
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
@@ -51,9 +53,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
     counts = [(r["_part"], r["n"]) for r in
               staged.select(F.shiftright(mid, _PART_BITS).alias("_part"))
               .groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()]
-    offsets = _offset_lookup(counts)
-    return (numbered.withColumn(name, (F.col("_local") + offsets[F.col("_part")]).cast("long"))
-            .drop("_mid", "_part", "_local"))
+    return (_with_offset(numbered, counts).select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name)))
 
 
 def position_within_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
@@ -87,12 +87,11 @@ def exclusive_prefix_sum(df: DataFrame, order_col: str, value_col: str, name: st
     with_part = checkpointed(ranged.withColumn("_part", F.spark_partition_id()))
     totals = [(r["_part"], r["t"]) for r in
               with_part.groupBy("_part").agg(F.sum(value_col).alias("t")).collect()]
-    offsets = _offset_lookup([(p, t or 0) for p, t in totals])
+    with_part = _with_offset(with_part, [(p, t or 0) for p, t in totals])
     w = (Window.partitionBy("_part").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
     running = F.coalesce(F.sum(value_col).over(w), F.lit(0))
-    return (with_part.withColumn(name, (running + offsets[F.col("_part")]).cast("long"))
-            .drop("_part"))
+    return with_part.select(*df.columns, (running + F.col("_offset")).cast("long").alias(name))
 
 
 def rank_small(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

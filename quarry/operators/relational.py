@@ -40,12 +40,12 @@ def collapse_copies(df: DataFrame, key: str, latest_col: str | None = None) -> D
 
 
 def distinct_rows_per_key(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Project to ``key`` and ``cols`` then keep one row per key (the least).
+    """Project to ``key`` and ``cols`` then keep one row per key.
 
-    Valid when rows with equal ``key`` are copies: the projection happens
-    before the shuffle, so unneeded wide columns never leave the scan.
+    Valid when rows with equal ``key`` are copies: they are then equal in
+    ``cols`` too, and a hash aggregation removes them without sorting.
     """
-    return collapse_copies(df.select(key, *cols), key)
+    return df.select(key, *cols).distinct()
 
 
 def frequency(df: DataFrame, key: Column, name: str, count_name: str = "n") -> DataFrame:

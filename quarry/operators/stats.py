@@ -40,8 +40,9 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: str,
         per = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(q.alias("_q"))
         return per.select(*groups, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     data = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
-    pos = global_position(data, order, "_gp")
+    # Equal values may take any order, so a seeded random key spreads a frequent one over partitions.
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc(), F.col("_tie")]
+    pos = global_position(data.withColumn("_tie", F.rand(1)), order, "_gp")
     sizes = pos.groupBy(*groups).agg(F.min("_gp").alias("_start"), F.count(F.lit(1)).alias("_n"))
     wanted = []
     for i, p in enumerate(probs):
@@ -82,7 +83,9 @@ def describe(df: DataFrame, groups: Sequence[str], value: str, approximate: bool
 def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
     """Equal-width bins per group over [min, max], the last closed; empty bins kept.
 
-    A constant group is widened to [v - 0.5, v + 0.5].
+    ``lo`` and ``hi`` are the group's range, the same on all of its rows; bin b
+    starts at lo + (b - 1) (hi - lo) / bins.  A constant group is widened to
+    [v - 0.5, v + 0.5].
     """
     data = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
     ext = data.groupBy(group).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
@@ -93,10 +96,8 @@ def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
     b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int") + 1, F.lit(bins))
     counts = data.join(ext, group).groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = ext.select(group, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    lo_edge = F.col("_lo") + (F.col("bin") - 1) * width
-    hi_edge = F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * width)
     return (grid.join(counts, [group, "bin"], "left")
-            .select(group, F.col("bin").cast("int"), lo_edge.alias("lo"), hi_edge.alias("hi"),
+            .select(group, F.col("bin").cast("int"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 

@@ -18,7 +18,7 @@ from quarry.operators import ingest as ing
 from quarry.operators import relational as rel
 from quarry.operators.positions import global_position
 from quarry.session import new_output_dir, read_table, shared_root
-from quarry.sources.delimited import read_csv, write_csv
+from quarry.sources.delimited import verified_csv_export
 
 TOP_TYPES = 25          # complaint types shown in the city breakdowns
 TOP_CITIES = 7          # busiest cities in the city breakdowns
@@ -33,14 +33,19 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "complaint_log")
 
 
-def _requests(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Requests (copies collapsed per id) projected to ``cols``."""
-    return rel.distinct_rows_per_key(_raw(spark, data_dir), "complaint_id", cols)
+def _requests(spark: SparkSession, data_dir: str, *cols: str, where: Column | None = None) -> DataFrame:
+    """Requests (copies collapsed per id) projected to ``cols``.
+
+    Copies are identical, so ``where`` filters the raw rows, before any shuffle.
+    """
+    raw = _raw(spark, data_dir)
+    return rel.distinct_rows_per_key(raw if where is None else raw.where(where), "complaint_id", cols)
 
 
-def _valid_requests(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Requests with a parsable creation time, with ``created_ts`` and ``untimed``."""
-    raw = _raw(spark, data_dir).select("complaint_id", "created_date", "loaded_at", *cols)
+def _valid_requests(spark: SparkSession, data_dir: str, *cols: str, where: Column | None = None) -> DataFrame:
+    """Requests with a parsable creation time, with ``created_ts`` and ``untimed``; ``where`` filters raw rows."""
+    raw = _raw(spark, data_dir)
+    raw = (raw if where is None else raw.where(where)).select("complaint_id", "created_date", "loaded_at", *cols)
     parsed = ing.with_parsed_stamp(raw).where(F.col("created_ts").isNotNull())
     picked = rel.collapse_copies(parsed.select("complaint_id", "created_ts", "loaded_at", *cols),
                                  "complaint_id", "loaded_at")
@@ -69,27 +74,22 @@ def complaint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.ingest(raw, _store_dir(spark, data_dir))
 
 
-def complaint_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean request table kept current from the raw log read as a stream.
-
-    Progress and output live under the shared folder at paths fixed by the
-    input, so running again resumes where the last run stopped.
-    """
-    from quarry.streaming.requests import run_ingest_stream
-
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    out = f"{shared_root(spark)}/complaint_stream-{tag}"
-    # A one-character class turns the file path into a pattern the file source can watch.
-    source = f"{data_dir.rstrip('/')}/complaint_log.parque[t]"
-    return run_ingest_stream(spark, source, ing.RAW_COMPLAINT_SCHEMA, out)
-
-
 def complaint_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean request table as headered CSV and return it as read back."""
-    clean = ing.clean_requests(_raw(spark, data_dir))
-    out = new_output_dir(spark, "complaint_csv")
-    write_csv(clean, out)
-    return read_csv(spark, out, clean.schema)
+    return verified_csv_export(ing.clean_requests(_raw(spark, data_dir)), new_output_dir(spark, "complaint_csv"))
+
+
+def complaint_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two slices of the requests in order of creation: the second quarter, and from the least id to the greatest."""
+    clean = ing.clean_requests(_raw(spark, data_dir)).select("complaint_id", "created_ts", "complaint_type", "city")
+    placed = global_position(clean, [F.col("created_ts"), F.col("complaint_id")]).select(
+        "complaint_id", "pos", "created_ts", "complaint_type", "city")
+    ends = placed.agg(F.count("*").alias("n"), F.min_by("pos", "complaint_id").alias("first"),
+                      F.max_by("pos", "complaint_id").alias("last")).first()
+    by_position = placed.where((F.col("pos") >= ends["n"] // 4) & (F.col("pos") < ends["n"] // 2))
+    by_label = placed.where(F.col("pos").between(ends["first"], ends["last"]))
+    return (by_position.select(F.lit("position").alias("slice"), "*")
+            .union(by_label.select(F.lit("label").alias("slice"), "*")))
 
 
 # ---------------------------------------------------------------- value reports
@@ -134,8 +134,7 @@ def _top_types(spark: SparkSession, data_dir: str, k: int, req: DataFrame | None
 
 def noise_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per exact spelling of types mentioning 'noise' in any case."""
-    req = _requests(spark, data_dir, "complaint_type")
-    noisy = req.where(F.col("complaint_type").ilike("%noise%"))
+    noisy = _requests(spark, data_dir, "complaint_type", where=F.col("complaint_type").ilike("%noise%"))
     return rel.frequency(noisy, F.col("complaint_type"), "complaint_type", "n")
 
 
@@ -238,8 +237,8 @@ def untimed_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noise_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of timed requests whose type mentions noise."""
-    req = _valid_requests(spark, data_dir, "complaint_type")
-    noisy = req.where(F.col("complaint_type").ilike("%noise%") & ~F.col("untimed"))
+    noise = F.col("complaint_type").ilike("%noise%")
+    noisy = _valid_requests(spark, data_dir, "complaint_type", where=noise).where(~F.col("untimed"))
     return rel.frequency(noisy, ing.hour_text(F.col("created_ts")), "hour", "n")
 
 
@@ -259,7 +258,9 @@ def top_type_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaints_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests created in [start, end), numbered by time then id."""
-    req = _valid_requests(spark, data_dir, "complaint_type", "city")
+    # Valid creation texts sort as their times do, so the scan can prune by the text.
+    text = (F.col("created_date") >= WINDOW_START) & (F.col("created_date") < WINDOW_END)
+    req = _valid_requests(spark, data_dir, "complaint_type", "city", where=text)
     inside = req.where(rel.half_open("created_ts", WINDOW_START, WINDOW_END))
     numbered = global_position(
         inside.select("complaint_id", "created_ts", "complaint_type", "city"),
@@ -302,7 +303,8 @@ def agency_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from quarry.sources.sql import sql_query
 
-    req = _requests(spark, data_dir, "agency", "complaint_type")
+    chosen = F.lower("complaint_type").isin(list(AGENCY_TYPES))
+    req = _requests(spark, data_dir, "agency", "complaint_type", where=chosen)
     return sql_query(spark, AGENCY_TYPE_COUNTS_QUERY, {"requests": req}, {"types": list(AGENCY_TYPES)})
 
 

@@ -52,8 +52,7 @@ def letter_rules_by_group(docs: DataFrame, group: str, text: str, threshold: flo
     weighted = occurrences.groupBy(group, "word").agg(F.count(F.lit(1)).alias("w"))
     letters = F.array_sort(F.array_distinct(F.regexp_extract_all(F.col("word"), F.lit("(?s)."), 0)))
     baskets = weighted.select(group, letters.alias("items"), "w")
-    counts = bk.item_and_pair_counts(baskets, "items", weight_col="w", group_cols=(group,))
-    return bk.rules_from_counts(counts, threshold, group_cols=(group,))
+    return bk.association_rules(baskets, threshold, weight_col="w", group_cols=(group,))
 
 
 def letter_rules(spark: SparkSession, data_dir: str) -> DataFrame:

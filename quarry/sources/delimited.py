@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.tidy import tables_equivalent
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _CSV_OPTIONS = {
@@ -68,3 +70,14 @@ def read_whitespace_table(spark: SparkSession, path: str,
     return parsed.select(*[
         F.get(F.col("_f"), i).try_cast(type_name).alias(name)
         for i, (name, type_name) in enumerate(columns)])
+
+
+def verified_csv_export(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV to ``path`` and return it as read back; fail if the two hold different rows."""
+    write_csv(df, path)
+    copy = read_csv(df.sparkSession, path, df.schema)
+    found = tables_equivalent(df, copy).first()
+    if not found["equivalent"]:
+        raise ValueError(f"the CSV copy in {path} differs: {found['only_in_a']} rows are missing from it, "
+                         f"{found['only_in_b']} are new")
+    return copy

@@ -15,10 +15,19 @@ def _base_name(path_col) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
 
+def _empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Names of the empty files in ``folder``, which Spark's readers skip."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    names = [f.getPath().getName() for f in found if f.isFile() and not f.getLen()]
+    return spark.createDataFrame([(n,) for n in names if n[0] not in "._"], "file_name string")
+
+
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file: its base name and its whole UTF-8 content, line breaks kept."""
     df = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    texts = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    return texts.union(_empty_files(spark, folder, pattern).withColumn("text", F.lit("")))
 
 
 def _byte(data: F.Column, offset: F.Column) -> F.Column:
@@ -55,6 +64,7 @@ def audit_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> Da
     """
     files = (spark.read.format("binaryFile").load(folder)
              .select(_base_name(F.col("path")).alias("file_name"), F.md5(F.col("content")).alias("actual")))
+    files = files.union(_empty_files(spark, folder).withColumn("actual", F.md5(F.lit(""))))
     listed = manifest.select("file_name", F.lower(F.col("md5")).alias("expected"))
     joined = files.join(listed, "file_name", "full")
     status = (F.when(F.col("actual").isNull(), F.lit("missing"))

@@ -1,15 +1,12 @@
 """Keep the clean request table current from a stream of raw log rows.
 
-Rows are validated exactly as in the batch ingest; rows with a missing or
-unparsable creation time go to a quarantine sink.  Re-sent copies are dropped
-across micro-batches by streaming de-duplication on ``complaint_id``.  Rows
-with one id are exact copies (the arrival time ``loaded_at`` included) and
-rows arrive in ``loaded_at`` order, so a watermark on ``loaded_at`` bounds
-the de-duplication state: an id is remembered for ``dedup_horizon`` of
-arrival time, after which no copy of it can still come.  Lateness of the
-creation time does not matter, since the watermark is on arrival time.  Both
-sinks are file sinks with a checkpoint, so a restart from the saved progress
-neither loses nor repeats rows.
+Rows are validated exactly as in the batch ingest.  Every valid row is appended
+to an arrivals table, and the clean table is that table with one row per request:
+the latest copy wins, by the rule of the batch ingest.  So a row may arrive
+however late, and a corrected copy replaces the earlier one.  Rows with a missing
+or unparsable creation time go to a quarantine sink.  Both sinks are file sinks
+with a checkpoint, so a restart from the saved progress neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
@@ -20,48 +17,29 @@ from pyspark.sql import types as T
 
 from quarry.operators import ingest as ing
 
-CLEAN_COLUMNS = ("complaint_id", "created_ts", "untimed", "agency", "complaint_type",
-                 "descriptor", "city", "loaded_at")
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-DEDUP_HORIZON = "30 days"  # how long, in arrival time, an id is remembered for de-duplication
-
-
-def clean_stream(raw: DataFrame, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Valid rows of a raw streaming frame, de-duplicated on complaint_id within the horizon."""
-    parsed = ing.with_parsed_stamp(raw).where(F.col("created_ts").isNotNull())
-    # Watermarks need a zoned timestamp; this copy of loaded_at only ages the state out.
-    arrived = parsed.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-    once = (arrived.withWatermark("_arrived", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["complaint_id"]))
-    return once.select("complaint_id", "created_ts", ing.untimed(F.col("created_ts")).alias("untimed"),
-                       "agency", "complaint_type", "descriptor", "city", "loaded_at")
+def current_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean request table as of the arrivals in ``out_dir`` so far."""
+    return ing.latest_requests(spark.read.parquet(f"{out_dir}/arrivals"))
 
 
 def run_ingest_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
-                      max_files_per_trigger: int | None = None,
-                      dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every raw file now available under ``source`` (a folder or glob) and stop.
 
-    ``out_dir`` holds the clean table (``clean``), the quarantine
+    ``out_dir`` holds the valid rows (``arrivals``), the quarantine
     (``quarantine``) and the checkpoints; running again resumes from them.
-    Returns the clean table as read from its sink.
+    Returns the current clean table.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(source)
-    clean = (clean_stream(raw, dedup_horizon).writeStream.format("parquet")
-             .option("path", f"{out_dir}/clean")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/clean")
-             .outputMode("append").trigger(availableNow=True).start())
-    rejected = (ing.quarantined_rows(raw).writeStream.format("parquet")
-                .option("path", f"{out_dir}/quarantine")
-                .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-                .outputMode("append").trigger(availableNow=True).start())
-    clean.awaitTermination()
-    rejected.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/clean")
+    valid = ing.with_parsed_stamp(raw).where(F.col("created_ts").isNotNull()).select(*ing.REQUEST_COLUMNS)
+    sinks = [(valid, "arrivals"), (ing.quarantined_rows(raw), "quarantine")]
+    queries = [(rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+                .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+                .outputMode("append").trigger(availableNow=True).start()) for rows, name in sinks]
+    for query in queries:
+        query.awaitTermination()
+    return current_requests(spark, out_dir)

@@ -26,6 +26,12 @@ def test_item_and_pair_counts_of_two_words(spark):
     assert all(pairs[(b, a)] == n for (a, b), n in pairs.items())
 
 
+def test_pairs_are_generated_once(spark):
+    rules = ops.association_rules(_baskets(spark, ["error", "dolor"]), 0.5)
+    plan = rules._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
+
+
 def test_rules_of_three_baskets(spark):
     b = _baskets(spark, [{"a", "b", "c"}, {"a", "c"}, {"a"}])
     rules = {(r["antecedent"], r["consequent"]) for r in ops.association_rules(b, 0.6).collect()}

@@ -9,6 +9,7 @@ import struct
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import types as T
 
 from quarry.operators import ingest as ing
@@ -50,7 +51,7 @@ def test_text_files_are_read_whole(spark):
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(text)
     got = {r["file_name"]: r["text"] for r in files.read_text_files(spark, folder).collect()}
-    assert got["a.txt"] == texts["a.txt"] and got["b.txt"] == texts["b.txt"]
+    assert got == texts
 
 
 def _bmp(pixels: np.ndarray) -> bytes:
@@ -77,16 +78,40 @@ def test_images_become_pixel_rows_top_row_first(spark):
 
 def test_checksum_audit_reports_every_status(spark):
     folder = _folder()
-    payloads = {"ok.html": b"<p>same</p>", "bad.html": b"<p>changed</p>", "new.html": b"<p>unlisted</p>"}
+    payloads = {"ok.html": b"<p>same</p>", "bad.html": b"<p>changed</p>", "new.html": b"<p>unlisted</p>",
+                "empty.html": b""}
     for name, data in payloads.items():
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(data)
     digest = {n: hashlib.md5(d).hexdigest() for n, d in payloads.items()}
-    manifest = spark.createDataFrame([("ok.html", digest["ok.html"].upper()), ("bad.html", "0" * 32),
+    manifest = spark.createDataFrame([("ok.html", digest["ok.html"].upper()), ("empty.html", digest["empty.html"]),
+                                      ("bad.html", "0" * 32),
                                       ("gone.html", "1" * 32)], "file_name string, md5 string")
     got = {r["file_name"]: (r["status"], r["actual"]) for r in files.audit_checksums(spark, folder, manifest).collect()}
     assert got == {"ok.html": ("ok", digest["ok.html"]), "bad.html": ("mismatch", digest["bad.html"]),
-                   "new.html": ("unlisted", digest["new.html"]), "gone.html": ("missing", None)}
+                   "new.html": ("unlisted", digest["new.html"]), "gone.html": ("missing", None),
+                   "empty.html": ("ok", digest["empty.html"])}
+
+
+def test_csv_export_fails_when_the_copy_differs(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, v string")
+    assert delimited.verified_csv_export(rows, f"{_folder()}/good").count() == 2
+    write = delimited.write_csv
+    monkeypatch.setattr(delimited, "write_csv", lambda df, out: write(df.where("id = 1"), out))
+    with pytest.raises(ValueError, match="differs"):
+        delimited.verified_csv_export(rows, f"{_folder()}/damaged")
+
+
+def test_stream_takes_late_rows_and_corrected_copies(spark):
+    base, t0 = _folder(), dt.datetime(2024, 3, 1)
+    # Made-up log rows: request 1 arrives again corrected, request 2 two months late.
+    files_in_order = [[(1, "2024-03-01 08:00:00.000", "A", "Noise", None, "X", t0)],
+                      [(1, "2024-03-02 08:00:00.000", "A", "Heat", None, "X", t0 + dt.timedelta(days=1)),
+                       (2, "2023-12-20 09:30:00.500", "C", "Noise", None, "Y", t0 - dt.timedelta(days=60))]]
+    for rows in files_in_order:
+        spark.createDataFrame(rows, ing.RAW_COMPLAINT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        final = run_ingest_stream(spark, f"{base}/in", ing.RAW_COMPLAINT_SCHEMA, f"{base}/out")
+    assert {r["complaint_id"]: r["complaint_type"] for r in final.collect()} == {1: "Heat", 2: "Noise"}
 
 
 def test_stream_drops_copies_across_batches_and_resumes(spark):
