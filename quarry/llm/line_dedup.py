@@ -125,21 +125,22 @@ def repeated_lines(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
 
 def drop_repeated_lines(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with repeated stretches of lines cut from ``text``, and ``n_lines`` and ``n_removed`` added.
+    """``docs`` with repeated stretches of lines cut from ``text``; ``n_lines`` and ``n_removed`` are added or replaced.
 
     Lines match when their words do.  Stretches with fewer than ``window_words``
     words stay, as do lines without words outside a stretch.  A text that occurred
     as a whole before becomes empty; a null text stays null.
     """
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    gone = repeated_lines(hashed.select(F.col("doc_id").cast("long"), "text_hash", "text"), window_words)
-    d, g = hashed.alias("d"), gone.alias("g")
-    joined = d.join(g, F.expr("d.text_hash = g.text_hash and d.doc_id <=> g.doc_id"), "left")
+    own = F.xxhash64("text").alias("text_hash")
+    d = docs.alias("d")
+    g = repeated_lines(docs.select(F.col("doc_id").cast("long"), own, "text"), window_words).alias("g")
+    joined = d.join(g, (F.xxhash64("d.text") == F.col("g.text_hash"))
+                    & F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")), "left")
     lines = F.split("d.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("g.gone", i)), "\n")
+    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(kept).alias("text")
     return joined.select(
-        *[F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(kept).alias("text") if c == "text"
-          else F.col(f"d.`{c}`") for c in docs.columns],
+        *[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")],
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("g.gone"), F.lit(0)).alias("n_removed"))
 
 

@@ -38,6 +38,18 @@ def rule_mask(names) -> int:
     return sum(1 << order.index(name) for name in set(names))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash for every three consecutive words.
+
+    ``words`` must be a name bound by an enclosing ``transform``: a filter on the
+    ledger may copy a column's expression to where it is used, here for each word.
+    """
+    return F.when(F.size(words) >= 3, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))).otherwise(
+        F.array().cast("array<long>"))
+
+
 def _repeated_words(windows: Column) -> Column:
     """Words in three-word windows that occur twice or more; ``windows`` holds a hash for each window in order."""
     ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -65,10 +77,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split(text, WHITE_SPACE + "+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select("doc_id", text.alias("text"), words.alias("words"), lines.alias("lines"))
-    hashed = split.withColumn("windows", F.when(F.size("words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))).otherwise(
-        F.array().cast("array<long>")))
+    hashed = split.withColumn("windows", F.transform(F.array("words"), _window_hashes)[0])
     measured = hashed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
