@@ -18,7 +18,7 @@ from quarry.operators import ingest as ing
 from quarry.operators import relational as rel
 from quarry.operators.positions import global_position
 from quarry.session import new_output_dir, read_table, shared_root
-from quarry.sources.delimited import verified_csv_export
+from quarry.sources.delimited import read_csv, verified_csv_export, write_csv
 
 TOP_TYPES = 25          # complaint types shown in the city breakdowns
 TOP_CITIES = 7          # busiest cities in the city breakdowns
