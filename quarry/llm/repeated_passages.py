@@ -8,9 +8,10 @@ start anywhere else.  The steps:
    anchors that occur twice (a zone) can hold repeated windows.
 2. Passages: equal zones are merged, the windows of the zones are counted, and
    runs of repeated windows become passages.
-3. Documents are dealt into shards of bounded size.  Each shard gets the
-   passages that occur in it, once however many of its documents share them,
-   compiles them into an automaton, and streams its documents through it.
+3. Documents that hold a passage are dealt into shards of bounded size.  Each
+   shard gets the passages that occur in it, once however many of its documents
+   share them, compiles them into an automaton, and streams its documents
+   through it.  The other documents have nothing to lose and are not moved.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, window_hashes, word_chunks
-from quarry.session import checkpointed, read_table
+from quarry.session import new_output_dir, read_table
 
 PASSAGE_WORDS = 35
 ANCHOR_WORDS = 12
-#: Bits of the fixed-size table of repeated anchors.  When it fills up, zones grow but nothing is missed.
-ANCHOR_BITS = 25
+#: Bits of the fixed-size tables of repeated anchors and of documents with passages.
+#: When they fill up, zones grow and more documents move, but nothing is missed.
+TABLE_BITS = 25
 #: Text that one automaton serves.
 SHARD_BYTES = 6_000_000
 
@@ -65,12 +67,30 @@ def _anchor_places(phrases: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return phrases[phrases == _sliding(np.maximum, np.concatenate([around, anchors, around]), size)]
 
 
-def _marks(anchors: np.ndarray) -> np.ndarray:
-    return (anchors >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared folder."""
+    folder = new_output_dir(df.sparkSession, "passages")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
-def _repeated_anchors(docs: DataFrame, passage: int) -> np.ndarray:
-    """A table of ``2 ** ANCHOR_BITS`` flags, set for every anchor with two or more places."""
+def _flag_table(hashes: DataFrame) -> np.ndarray:
+    """``2 ** TABLE_BITS`` flags, eight to a byte, set for the leading bits of every row of ``hashes(hash)``."""
+    rows = (hashes.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("mark"))
+            .groupBy(F.shiftright("mark", 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits")).toPandas())
+    bits = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits.view(np.uint8)
+
+
+def _flagged(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    marks = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (table[marks >> 3] >> (marks & 7).astype(np.uint8)) & 1 > 0
+
+
+def _repeated_anchors(docs: DataFrame, passage: int) -> DataFrame:
+    """``(hash)`` of every anchor with two or more places."""
     def places(batches):
         for batch in batches:
             found = [_anchor_places(phrases, anchors)
@@ -79,14 +99,8 @@ def _repeated_anchors(docs: DataFrame, passage: int) -> np.ndarray:
                                         return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
-    mark = F.shiftrightunsigned("anchor", 64 - ANCHOR_BITS)
-    rows = (docs.select("text").mapInArrow(places, "anchor long, n long")
-            .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1").select(mark.alias("mark"))
-            .groupBy(F.shiftright("mark", 6).alias("at"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits")).toPandas())
-    bits = np.zeros(1 << (ANCHOR_BITS - 6), np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
+    return (docs.select("text").mapInArrow(places, "anchor long, n long")
+            .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1").select(F.col("anchor").alias("hash")))
 
 
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -101,26 +115,26 @@ def _letters(words: np.ndarray) -> np.ndarray:
 
 
 def _zones(docs: DataFrame, repeated, passage: int) -> DataFrame:
-    """``(zone, shard, words)``: the letters around repeated anchors; ``docs`` is ``(shard, text)``.
+    """``(zone, key, words)``: the letters around repeated anchors; ``docs`` is ``(key, text)``.
 
     A task sends the letters of equal zones once, and null after that.
     """
     def cut(batches):
-        table, sent = np.unpackbits(repeated.value, bitorder="little").view(bool), set()
+        sent = set()
         for batch in batches:
-            shards, out = batch.column(0).to_pylist(), ([], [], [])
+            keys, out = batch.column(0).to_pylist(), ([], [], [])
             for row, words, _, anchors in _windows(batch.column(1), passage):
-                for start, stop in _runs(table[_marks(anchors)]):
+                for start, stop in _runs(_flagged(repeated.value, anchors)):
                     part = words[start: stop + passage - 1]
                     zone = int(mix(window_hashes(part, len(part)) + np.uint64(len(part)))[0].view(np.int64))
                     out[0].append(zone)
-                    out[1].append(shards[row])
+                    out[1].append(keys[row])
                     out[2].append(None if zone in sent else _letters(part).tobytes())
                     sent.add(zone)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()),
-                                              pa.array(out[2], pa.binary())], ["zone", "shard", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()),
+                                              pa.array(out[2], pa.binary())], ["zone", "key", "words"])
 
-    return docs.mapInArrow(cut, "zone long, shard int, words binary")
+    return docs.mapInArrow(cut, "zone long, key long, words binary")
 
 
 def _passages(zones: DataFrame, passage: int) -> DataFrame:
@@ -165,6 +179,35 @@ def _covered(automaton, letters: list[int]) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def _automaton(passages: set[bytes]):
+    import ahocorasick
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for words in passages:
+        letters = np.frombuffer(words, np.uint32).tolist()
+        automaton.add_word(tuple(letters), len(letters))
+    automaton.make_automaton()
+    return automaton
+
+
+def _cleaned(doc_ids, texts, passages: set[bytes]) -> dict[str, pa.Array]:
+    """The result columns for some documents that may hold ``passages``."""
+    automaton = _automaton(passages) if passages else None
+    n_words, n_removed, kept = [], [], []
+    for chunk in word_chunks(texts):
+        letters = _letters(chunk.hashes()) if automaton else None
+        for row, (start, stop) in enumerate(zip(chunk.bounds[:-1].tolist(), chunk.bounds[1:].tolist())):
+            words = chunk.row_words(row)
+            if automaton:
+                gone = _covered(automaton, letters[start:stop].tolist())
+                words = [w for w, covered in zip(words, gone.tolist()) if not covered]
+            n_words.append(stop - start)
+            n_removed.append(stop - start - len(words))
+            kept.append(b" ".join(words).decode())
+    return {"doc_id": doc_ids, "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
+            "kept": pa.array(kept, pa.string())}
+
+
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -173,38 +216,37 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> D
     judged on the texts as given; one never reaches over the end of a text.  A
     null or blank text has no words.  Repeated rows are each other's copies.
     """
+    broadcast = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SHARD_BYTES + 1)).cast("int").alias("shard")
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, passage))
-    zones = checkpointed(_zones(docs.select(shard, "text"), repeated, passage))
-    merged = checkpointed(zones.groupBy("zone").agg(F.count("*").alias("n"), F.first("words", ignorenulls=True).alias("words")))
-    passages = zones.select("zone", "shard").distinct().join(_passages(merged, passage), "zone").select("shard", "words")
+    shard = F.pmod("key", F.lit(size // SHARD_BYTES + 1)).alias("shard")
+
+    anchors = broadcast(_flag_table(_repeated_anchors(docs, passage)))
+    zones = _written(_zones(docs.select("key", "text"), anchors, passage))
+    merged = _written(zones.groupBy("zone").agg(F.count("*").alias("n"),
+                                                F.first("words", ignorenulls=True).alias("words")))
+    passages = _written(_passages(merged, passage))
+    places = zones.select("zone", "key")
+    holders = broadcast(_flag_table(places.join(passages.select("zone"), "zone", "left_semi")
+                                    .select(F.col("key").alias("hash"))))
+
+    @F.arrow_udf("boolean")
+    def holds_passage(key: pa.Array) -> pa.Array:
+        return pa.array(_flagged(holders.value, key.to_numpy().view(np.uint64)))
 
     def locate(texts: pa.Table, found: pa.Table) -> pa.Table:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for words in set(found["words"].to_pylist()):
-            letters = np.frombuffer(words, np.uint32).tolist()
-            automaton.add_word(tuple(letters), len(letters))
-        automaton.make_automaton()
-        n_words, n_removed, kept = [], [], []
-        for chunk in word_chunks(texts["text"]):
-            letters = _letters(chunk.hashes())
-            for row, (start, stop) in enumerate(zip(chunk.bounds[:-1], chunk.bounds[1:])):
-                words = chunk.row_words(row)
-                if len(automaton) and stop - start >= passage:
-                    gone = _covered(automaton, letters[start:stop].tolist())
-                    words = [w for w, covered in zip(words, gone.tolist()) if not covered]
-                n_words.append(stop - start)
-                n_removed.append(stop - start - len(words))
-                kept.append(b" ".join(words).decode())
-        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(n_words, pa.int64()),
-                         "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.string())})
-
-    return (docs.select(shard, "doc_id", "text").groupBy("shard").cogroup(passages.groupBy("shard"))
-            .applyInArrow(locate, "doc_id long, n_words long, n_removed long, kept string"))
+        return pa.table(_cleaned(texts["doc_id"], texts["text"], set(found["words"].to_pylist())))
+
+    def keep(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(_cleaned(batch["doc_id"], batch["text"], set()))
+
+    columns = "doc_id long, n_words long, n_removed long, kept string"
+    shared = places.select("zone", shard).distinct().join(passages, "zone").select("shard", "words")
+    searched = (docs.filter(holds_passage("key")).select(shard, "doc_id", "text").groupBy("shard")
+                .cogroup(shared.groupBy("shard")).applyInArrow(locate, columns))
+    return docs.filter(~holds_passage("key")).select("doc_id", "text").mapInArrow(keep, columns).union(searched)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
