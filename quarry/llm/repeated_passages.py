@@ -27,7 +27,7 @@ from quarry.llm.words import mix, window_hashes, word_chunks
 from quarry.session import new_output_dir, read_table
 
 PASSAGE_WORDS = 35
-ANCHOR_WORDS = 12
+ANCHOR_WORDS = 20
 #: Bits of the fixed-size tables of repeated anchors and of documents with passages.
 #: When they fill up, zones grow and more documents move, but nothing is missed.
 TABLE_BITS = 25
@@ -75,8 +75,11 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def _flag_table(hashes: DataFrame) -> np.ndarray:
-    """``2 ** TABLE_BITS`` flags, eight to a byte, set for the leading bits of every row of ``hashes(hash)``."""
-    rows = (hashes.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("mark"))
+    """``2 ** TABLE_BITS`` flags, eight to a byte, set for the last bits of every row of ``hashes(hash)``.
+
+    Anchors are the smallest of many hashes, so their leading bits are mostly zeros.
+    """
+    rows = (hashes.select(F.col("hash").bitwiseAND((1 << TABLE_BITS) - 1).alias("mark"))
             .groupBy(F.shiftright("mark", 6).alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits")).toPandas())
     bits = np.zeros(1 << (TABLE_BITS - 6), np.int64)
@@ -85,7 +88,7 @@ def _flag_table(hashes: DataFrame) -> np.ndarray:
 
 
 def _flagged(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    marks = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    marks = (hashes & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
     return (table[marks >> 3] >> (marks & 7).astype(np.uint8)) & 1 > 0
 
 
