@@ -32,7 +32,7 @@ ANCHOR_WORDS = 20
 #: When they fill up, zones grow and more documents move, but nothing is missed.
 TABLE_BITS = 25
 #: Text that one automaton serves.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 3_000_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
