@@ -23,10 +23,10 @@ from quarry.session import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose spans the random field learns from, about.
 FIT_DOCUMENTS = 3_000
-#: Windows that it is fitted on, and their most words; a span has at most ``SPAN_WORDS`` of them.
+#: Parts of texts that it is fitted on, and their most words; a span has at most ``SPAN_WORDS`` of them.
 FIT_WINDOWS, WINDOW_WORDS, SPAN_WORDS = 600, 24, 7
 #: Words read on both sides of a digit or at-sign.
-CONTEXT_WORDS = 3
+CONTEXT_WORDS = 4
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -85,7 +85,7 @@ def span_features(span: str) -> tuple[int, ...]:
     """The features that hold for a whole candidate span."""
     digits = re.sub("[^0-9]", "", span)
     letters = len(re.findall(r"[^\W\d_]", span))
-    words = span.count(" ") + 1
+    words = len(span.split())
     at = list(_AT.finditer(span))
     numbers = re.split(r"[^0-9]+", span)
     has = (
@@ -126,15 +126,22 @@ class SpanField:
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
         """The highest-scoring choice of non-overlapping spans, by dynamic programming over their ends."""
-        value, back = np.zeros(len(words) + 1), [None] * (len(words) + 1)
-        by_end: dict[int, list] = {}
-        for i, j, _, scores in self._segments(text, words):
-            by_end.setdefault(j, []).append((i, int(scores.argmax()), scores.max()))
-        for j in range(1, len(words) + 1):
-            value[j] = value[j - 1]
-            for i, kind, score in by_end.get(j, ()):
-                if value[i] + score > value[j]:
-                    value[j], back[j] = value[i] + score, (i, kind)
+        value, back, done = [0.0] * (len(words) + 1), [None] * (len(words) + 1), 0
+
+        def settle(upto: int) -> int:
+            """Let every end up to this one skip its word where that scores no less."""
+            for j in range(done + 1, upto + 1):
+                if value[j - 1] >= value[j]:
+                    value[j], back[j] = value[j - 1], None
+            return upto
+
+        for i, j, _, scores in self._segments(text, words):  # by start, so value[i] is final once its turn comes
+            if i > done:
+                done = settle(i)
+            score = value[i] + float(scores.max())
+            if score > value[j]:
+                value[j], back[j] = score, (i, int(scores.argmax()))
+        settle(len(words))
         spans, j = [], len(words)
         while j:
             if back[j]:
@@ -174,24 +181,35 @@ class SpanField:
         return self
 
 
-def _windows(text: str) -> list[list[tuple[int, int]]]:
-    """Word positions around digits and at-signs, in parts of at most ``WINDOW_WORDS`` words."""
+def _context_start(text: str, end: int) -> int:
+    """Start of the word ``CONTEXT_WORDS`` before the one that ``end`` lies in or follows."""
+    for _ in range(CONTEXT_WORDS + 1):
+        while end and text[end - 1].isspace():
+            end -= 1
+        while end and not text[end - 1].isspace():
+            end -= 1
+    return end
+
+
+def _windows(text: str, apart: int = 2 * CONTEXT_WORDS) -> list[list[tuple[int, int]]]:
+    """Positions of the words around digits and at-signs; a window ends where ``apart`` words have none.
+
+    By default, those whose surroundings meet share a window.  So no border cuts a
+    span, however long a list of numbers or addresses is.
+    """
     windows, done = [], 0
     for trigger in _TRIGGER.finditer(text):
         if trigger.start() < done:
             continue
-        start = trigger.start()
-        for _ in range(CONTEXT_WORDS + 1):
-            start = max(done, text.rfind(" ", done, max(done, start - 1)) + 1)
-        words = []
-        for word in _WORD.finditer(text, start):
+        words, last = [], 0
+        for word in _WORD.finditer(text, _context_start(text, trigger.end())):
             words.append(word.span())
-            last = words[-1 - CONTEXT_WORDS] if len(words) > CONTEXT_WORDS else None
-            if len(words) == WINDOW_WORDS or last and last[0] > trigger.start() and not _TRIGGER.search(
-                    text, last[0], word.end()):
+            if _TRIGGER.search(text, max(0, word.start() - 1), word.end() + 1):
+                last = len(words)
+            elif last and len(words) == last + apart:
                 break
-        done = max(words[-1][1] if words else 0, trigger.end())
-        windows.append(words)
+        done = words[last - 1][1]
+        windows.append(words[:last + CONTEXT_WORDS])
     return windows
 
 
@@ -215,8 +233,9 @@ def training_windows(texts: list[str], limit: int = FIT_WINDOWS) -> list[tuple[s
     rng, out = random.Random(11), []
     for text in texts:
         spans = plain_spans(text)
-        for words in _windows(text):
-            if not words or len(out) >= limit:
+        for words in (words[i: i + WINDOW_WORDS] for words in _windows(text, CONTEXT_WORDS)
+                      for i in range(0, len(words), WINDOW_WORDS)):
+            if len(out) >= limit:
                 break
             start, end = words[0][0], words[-1][1]
             inside = [(k, a, b) for k, a, b in spans if a < end and b > start]

@@ -175,13 +175,17 @@ def test_personal_data_in_usual_and_disguised_forms(spark):
     cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "4012888888881881"]
     usual = [f"{_prose(rng, 9)} joe.{i}@mail{i}.example.com {_prose(rng, 6)} 10.2.{i}.7 {_prose(rng, 6)} "
              f"{cards[i % 3]} {_prose(rng, 6)} +1 (202) 555-01{i:02d} {_prose(rng, 5)}" for i in range(60)]
-    texts = [*usual, None, "", "see version 2.0. of it", "write to ann at mail7 dot example dot com today"]
+    numbers = [f"(202) 555-01{i}" for i in range(40, 70)]
+    texts = [*usual, None, "", "see version 2.0. of it", "write to ann at mail7 dot example dot com today",
+             "\n".join(f"Ann B. Lee {number}" for number in numbers), "word\n" * 30 + "ann[at]mail[dot]com"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start: s.end], s.plain) for s in r.spans]
            for r in personal_data.personal_spans(docs).collect()}
     assert all([s[0] for s in got[i] if s[2]] == ["email", "ip", "card", "phone"] for i in range(60))
     assert got[60] == got[61] == got[62] == []
     assert got[63] == [("email", "ann at mail7 dot example dot com", False)]
+    assert got[64] == [("phone", number, False) for number in numbers]
+    assert got[65] == [("email", "ann[at]mail[dot]com", False)]
 
 
 def test_classifiers_rank_held_out_documents(spark):
