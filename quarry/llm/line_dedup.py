@@ -68,23 +68,35 @@ def _line_table(docs: DataFrame, window_words: int) -> DataFrame:
     return docs.mapInArrow(profile, f"{_LINES}, prints {_PRINTS}")
 
 
-def _matched(lines, earlier, words, pairs, same: bool, window_words: int) -> set[int]:
-    """Lines that belong to a stretch equal to one around an earlier place; ``pairs`` has the places that match."""
-    gone: set[int] = set()
+def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many leading values two arrays share, compared in growing steps."""
+    n, done, step = min(len(a), len(b)), 0, 16
+    while done < n:
+        stop = min(n, done + step)
+        differ = np.flatnonzero(a[done:stop] != b[done:stop])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = stop, 2 * step
+    return n
+
+
+def _matched(lines, earlier, words, pairs, window_words: int) -> list[int]:
+    """Lines that belong to a stretch equal to one around an earlier place; ``pairs`` has the places that match.
+
+    Every pair is extended, unless a match at the same distance ran through it:
+    a line that is gone already may still lead to others.
+    """
+    lines, earlier = np.array(lines, np.int64), np.array(earlier, np.int64)
+    total = np.concatenate([[0], np.cumsum(words)])
+    gone, reached = np.zeros(len(lines), bool), {}
     for at, first in sorted(pairs):
-        if at in gone:
+        if at < reached.get(at - first, 0):
             continue
-        start, other = at, first
-        while start and other and lines[start - 1] == earlier[other - 1]:
-            start, other = start - 1, other - 1
-        stop, other = at + 1, first + 1
-        while stop < len(lines) and other < len(earlier) and lines[stop] == earlier[other]:
-            stop, other = stop + 1, other + 1
-        if same:  # a stretch that repeats itself keeps its first turn
-            start = max(start, start + first - at + 1)
-        if sum(words[start:stop]) >= window_words:
-            gone.update(range(start, stop))
-    return gone
+        start = at - _equal_run(lines[:at][::-1], earlier[:first][::-1])
+        stop = reached[at - first] = at + _equal_run(lines[at:], earlier[first:])
+        if total[stop] - total[start] >= window_words:
+            gone[start:stop] = True
+    return np.flatnonzero(gone).tolist()
 
 
 def repeated_lines(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -108,15 +120,14 @@ def repeated_lines(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     l, p, e = lines.alias("l"), pairs.alias("p"), early.alias("e")
     matched = (p.join(l, F.expr("p.text_hash = l.text_hash and p.doc_id <=> l.doc_id"))
                .join(e, F.expr("p.early_hash = e.early_hash and p.early_id <=> e.early_id"))
-               .select("p.doc_id", "p.text_hash", "lines", "earlier", "words", "pairs",
-                       F.expr("p.text_hash = p.early_hash and p.doc_id <=> p.early_id").alias("same")))
+               .select("p.doc_id", "p.text_hash", "lines", "earlier", "words", "pairs"))
 
     def extend(batches):
         for batch in batches:
             gone = []
-            for row in batch.select(["lines", "earlier", "words", "pairs", "same"]).to_pylist():
+            for row in batch.select(["lines", "earlier", "words", "pairs"]).to_pylist():
                 at = [(p["at"], p["first"]) for p in row["pairs"]]
-                gone.append(sorted(_matched(row["lines"], row["earlier"], row["words"], at, row["same"], window_words)))
+                gone.append(_matched(row["lines"], row["earlier"], row["words"], at, window_words))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gone, pa.list_(pa.int32()))],
                                              ["doc_id", "text_hash", "gone"])
 

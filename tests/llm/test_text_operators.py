@@ -137,6 +137,16 @@ def test_line_dedup_keeps_the_first_place_of_each_long_line(spark):
                    4: (None, "t"), 5: ("", "t"), 6: ("", "t"), 7: (rows[6][1], "t"), 8: ("x", "t")}
 
 
+def test_line_dedup_follows_every_match_of_a_short_line(spark):
+    rows = []
+    for i in range(12):  # which line is the anchor depends on the hashes, so several triples are tried
+        a, b, c = f"a{i} b c", f"d{i} e f", f"g{i} h i"
+        rows += [(2 * i, f"{a}\n{b}\nx{i} y z q r s\n{b}\n{c}"), (2 * i + 1, f"{a}\n{b}\n{c}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {i: "" if i % 2 else text for i, text in rows}
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rng = random.Random(9)
     halves = [_prose(rng, 12), _prose(rng, 14)]
