@@ -155,9 +155,10 @@ def _leaks_of(docs: DataFrame, rows: list, coverage: float, shortest: int, schem
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns)
+    """``docs`` without the documents that hold a benchmark item; the text decides, so ids may be null or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = benchmark_leaks(texts, benchmark).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.alias("d").join(leaks.alias("l"), F.xxhash64("d.text") == F.col("l.leak"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,16 @@ def test_ngram_components_equal_all_pairs(docs, monkeypatch):
     assert Counter(map(tuple, ngram_join.ngram_components(docs).collect())) == expected
 
 
+def test_one_row_of_each_component_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_prose(rng, 30) for _ in range(4))
+    rows = [(1, a), (2, a + " "), (None, a), (None, b), (None, b), (None, b + " "), (3, c), (3, c), (3, d), (None, None),
+            (None, None), (4, ""), (5, "")]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, text_hash long")
+    got = Counter((r.doc_id, (r.text or "").strip()) for r in ngram_join.keep_one_per_component(docs).collect())
+    assert got == Counter([(1, a), (None, b), (3, c), (3, d), (None, ""), (4, ""), (5, "")])
+
+
 def test_repeated_passages_equal_a_plain_count(docs):
     rows = [(d, WORDS.findall(t)) for d, t in _rows(docs)]
     seen = Counter(tuple(w[i: i + 35]) for _, w in rows for i in range(len(w) - 34))
@@ -160,6 +170,8 @@ def test_reordered_benchmark_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found] == [(1, 1, 1.0, 2)]
     assert [r.doc_id for r in decontamination.drop_leaks(docs, items).orderBy("doc_id").collect()] == [2, 3, 4, 5, 6]
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert decontamination.drop_leaks(unnamed, items).count() == 5
 
 
 def test_rule_ledger_measures_and_ablation(docs):
