@@ -83,7 +83,7 @@ class _Benchmark:
 
     def __init__(self, rows, shortest: int) -> None:
         self.ids, self.items, seeds, owners = [], [], [], []
-        for chunk in word_chunks(pa.array([row.text for row in rows], pa.string())):
+        for chunk in word_chunks(pa.array([row.text for row in rows], pa.string()), part_unspaced=True):
             words = chunk.hashes(plain=True)
             for row, (start, stop) in enumerate(zip(chunk.bounds[:-1], chunk.bounds[1:])):
                 grams = window_hashes(words[start:stop], shortest)
@@ -111,7 +111,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     """``(doc_id, item_id, coverage, n_tiles, longest_tile)`` for each document that holds a benchmark item.
 
     ``coverage`` is the part of the item's words that lie in tiles.  Words match
-    regardless of A-Z case and of ASCII punctuation at their end.  Items with fewer
+    regardless of A-Z case and of ASCII punctuation at their end; in scripts written
+    without spaces, each character counts as a word.  Items with fewer
     than ``shortest`` words, null ones included, are too short to tell and match
     nothing; a null text holds nothing.  Repeated rows each give rows of their own.
     """
@@ -132,7 +133,7 @@ def _leaks_of(docs: DataFrame, rows: list, coverage: float, shortest: int, schem
         bench = known.value
         for batch in batches:
             out = []
-            for chunk in word_chunks(batch.column(1)):
+            for chunk in word_chunks(batch.column(1), part_unspaced=True):
                 words = chunk.hashes(plain=True)
                 grams = window_hashes(words, shortest)
                 near = np.searchsorted(bench.seeds, grams).clip(max=max(len(bench.seeds) - 1, 0))

@@ -20,6 +20,14 @@ CHUNK_BYTES = 1 << 18
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
+#: First two UTF-8 bytes of characters from scripts written without spaces: Thai to Burmese, Khmer,
+#: Chinese and Japanese with their punctuation and full-width forms.
+_UNSPACED = np.zeros(1 << 16, dtype=bool)
+for _first, _stop in ((0x0E00, 0x1080), (0x1780, 0x1800), (0x3000, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00),
+                      (0xFF00, 0xFFC0), (0x20000, 0x40000)):
+    for _point in range(_first, _stop, 64):
+        _UNSPACED[int.from_bytes(chr(_point).encode()[:2], "big")] = True
+
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
@@ -92,10 +100,22 @@ class WordChunk:
         return self.data[lo:hi].tobytes().split()
 
 
-def word_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[WordChunk]:
+def _part_unspaced(part: np.ndarray, inside: np.ndarray, begins: np.ndarray, finishes: np.ndarray) -> None:
+    """Make each character of a script without spaces a word, in the marks of where words begin and finish."""
+    lead = np.flatnonzero(part >= 0xE0)
+    lead = lead[_UNSPACED[part[lead].astype(np.int64) << 8 | part[lead + 1]]]
+    after = lead + 3 + (part[lead] >= 0xF0)
+    begins[lead] = finishes[after - 1] = True
+    after, before = after[after < len(part)], lead[lead > 0] - 1
+    begins[after] = inside[after]
+    finishes[before] = inside[before]
+
+
+def word_chunks(texts: pa.Array | pa.ChunkedArray, part_unspaced: bool = False) -> Iterator[WordChunk]:
     """Split a text column into words, about ``CHUNK_BYTES`` of text at a time.
 
-    Null and empty texts have no words.
+    Null and empty texts have no words.  With ``part_unspaced``, each character of
+    a script written without spaces is a word.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -119,6 +139,8 @@ def word_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[WordChunk]:
         cuts = rows[(rows > 0) & (rows < len(part))]
         begins[cuts] = inside[cuts]
         finishes[cuts - 1] = inside[cuts - 1]
+        if part_unspaced:
+            _part_unspaced(part, inside, begins, finishes)
         starts = np.flatnonzero(begins)
         yield WordChunk(row, part, rows, starts, np.flatnonzero(finishes) + 1,
                         np.searchsorted(starts, rows))

@@ -174,6 +174,15 @@ def test_reordered_benchmark_items_are_found(spark):
     assert decontamination.drop_leaks(unnamed, items).count() == 5
 
 
+def test_benchmark_items_without_spaces_are_found(spark):
+    texts = ["水在標準大氣壓下的沸點是多少度？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคืออะไร", "𠀀𠀁𠀂𠀃𠀄𠀅𠀆"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"Some words,問題{t}x and more") for i, t in enumerate(texts)] + [
+        (8, "水 is water"), (9, "今天天氣很好，我們去公園散步。")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(i, i, 1.0) for i in range(4)]
+
+
 def test_rule_ledger_measures_and_ablation(docs):
     ledger = rule_ledger.rule_ledger(docs)
     got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) for r in ledger.collect())
