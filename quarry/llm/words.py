@@ -111,11 +111,13 @@ def _part_unspaced(part: np.ndarray, inside: np.ndarray, begins: np.ndarray, fin
     finishes[before] = inside[before]
 
 
-def word_chunks(texts: pa.Array | pa.ChunkedArray, part_unspaced: bool = False) -> Iterator[WordChunk]:
+def word_chunks(texts: pa.Array | pa.ChunkedArray, part_unspaced: bool = False,
+                word_bytes: np.ndarray = _IS_WORD) -> Iterator[WordChunk]:
     """Split a text column into words, about ``CHUNK_BYTES`` of text at a time.
 
     Null and empty texts have no words.  With ``part_unspaced``, each character of
-    a script written without spaces is a word.
+    a script written without spaces is a word.  ``word_bytes`` tells for each of the
+    256 byte values whether it belongs to words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -131,7 +133,7 @@ def word_chunks(texts: pa.Array | pa.ChunkedArray, part_unspaced: bool = False)
         stop = min(stop, len(texts))
         part = data[offsets[row]: offsets[stop]]
         rows = offsets[row: stop + 1] - offsets[row]
-        inside = _IS_WORD[part]
+        inside = word_bytes[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         finishes = inside.copy()
