@@ -31,8 +31,8 @@ ORDER = 4
 PAD, END = 0xFF, 0xFE
 #: All byte values but ``PAD`` can be predicted.
 SYMBOLS = 255
-#: Text in one block, about, and text whose windows are made at once.
-BLOCK_BYTES, CHUNK_BYTES = 16 << 20, 1 << 20
+#: Text in one block, about, and text that is read at once.
+BLOCK_BYTES, CHUNK_BYTES = 16 << 20, 1 << 19
 FOLDS, HELD_FOLD = 5, 1
 #: The key of a text's end among the words, whose keys are all negative.
 END_WORD = -1
@@ -88,47 +88,72 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _asked(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The windows and words of a block, with how often its training texts hold them."""
-    held = documents["held_out"].combine_chunks()
-    parts = [(np.array([END_WORD]), np.array([pc.sum(pc.invert(held)).as_py() or 0]))]
-    for learn, texts in ((1, documents["text"].filter(pc.invert(held))), (0, documents["text"].filter(held))):
-        texts = texts.combine_chunks()
+class ValueTable:
+    """Look up values by integer keys, all of which must be known.
+
+    A key's bits name its slot; where another key took that, a binary search finds it.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(62 - len(keys).bit_length())
+        self.slots = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.searchsorted(self.keys, keys[other])
+        return self.values[at]
+
+
+def _asked(texts: pa.Array, held: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The windows and words of some texts, with how often the training texts among them hold each."""
+    parts = [(np.array([END_WORD]), np.array([len(held) - held.true_count]))]
+    for learn, own in ((1, texts.filter(pc.invert(held))), (0, texts.filter(held))):
         for made in (byte_windows, word_keys):
-            for _, _, keys in made(texts):
+            for _, _, keys in made(own):
                 keys, counts = np.unique(keys, return_counts=True)
                 parts.append((keys, learn * counts))
-    return _added(parts)
+    return parts
+
+
+def _packed(documents: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(documents)
+    return sink.getvalue().to_pybytes()
 
 
 def _blocks(batches):
-    """Pack rows ``(doc_id, held_out, text)`` into blocks: one row with the documents, and one for each key they ask for."""
-    block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
-
-    def closed():
-        documents = pa.Table.from_batches(waiting)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(documents)
-        keys, counts = _asked(documents)
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "key": pa.array([None], pa.int64()),
-                                          "n": pa.array([None], pa.int64()),
-                                          "documents": pa.array([sink.getvalue().to_pybytes()])})
-        yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block), "key": keys, "n": counts,
-                                          "documents": pa.nulls(len(keys), pa.binary())})
+    """Pack rows ``(doc_id, held_out, text)`` into blocks: rows with packed documents, and one for each key they ask for."""
+    block, size, parts = TaskContext.get().partitionId() << 32, 0, []
+
+    def asked():
+        keys, counts = _added(parts)
+        for at in range(0, len(keys), 100_000):
+            own = keys[at: at + 100_000]
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(own), block), "key": own,
+                                              "n": counts[at: at + 100_000], "documents": pa.nulls(len(own), pa.binary())})
 
     for batch in batches:
-        texts = batch.column(2).fill_null("").cast(pa.large_string())
-        batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["doc_id", "held_out", "text"])
-        for row, stop in _slices(texts, BLOCK_BYTES):
-            part = batch.slice(row, stop - row)
-            waiting.append(part)
-            size += pc.sum(pc.binary_length(part.column(2))).as_py() or 0
+        for row, stop in _slices(batch.column(2).fill_null(""), CHUNK_BYTES):
+            ids, held, texts = batch.slice(row, stop - row).columns
+            texts = texts.fill_null("").cast(pa.large_string())
+            size += pc.sum(pc.binary_length(texts)).as_py()
+            parts += _asked(texts, held)
+            packed = _packed(pa.RecordBatch.from_arrays([ids, held, texts], ["doc_id", "held_out", "text"]))
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "key": pa.array([None], pa.int64()),
+                                              "n": pa.array([None], pa.int64()), "documents": pa.array([packed])})
             if size >= BLOCK_BYTES:
-                yield from closed()
-                block, waiting, size = block + 1, [], 0
-    if waiting:
-        yield from closed()
+                yield from asked()
+                block, size, parts = block + 1, 0, []
+    if parts:
+        yield from asked()
 
 
 def _last_bytes(order: int) -> Column:
@@ -180,33 +205,31 @@ def window_probabilities(windows: DataFrame) -> DataFrame:
     return known.union(new.select("key", value.alias("value")))
 
 
+def _sums(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), values, len(bounds) - 1)
+
+
 def _scored(tokens: int, kinds: int):
     """Score the documents of a block with the values that it asked for."""
+    smoothed = tokens + 0.5 * (kinds + 1)
+
     def score(documents: pa.Table, values: pa.Table) -> pa.Table:
-        keys, value = (values[name].to_numpy() for name in ("key", "value"))
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        out = []
+        table, out = ValueTable(values["key"].to_numpy(), values["value"].to_numpy()), []
+        end = table[np.array([END_WORD])][0]
         for packed in documents["documents"]:
-            table = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
-            texts, n = table["text"].combine_chunks(), table.num_rows
-            total, base, known, words = np.zeros(n), np.zeros(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
-
-            def sums(bounds, x):
-                return np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), x, len(bounds) - 1)
-
-            for row, bounds, windows in byte_windows(texts):
-                total[row: row + len(bounds) - 1] = sums(bounds, value[np.searchsorted(keys, windows)])
-            smoothed = tokens + 0.5 * (kinds + 1)
-            for row, bounds, hashes in word_keys(texts):
-                count, part = value[np.searchsorted(keys, hashes)], slice(row, row + len(bounds) - 1)
-                base[part] = sums(bounds, np.log10((count + 0.5) / smoothed))
-                known[part], words[part] = sums(bounds, count > 0), np.diff(bounds)
-            end = value[np.searchsorted(keys, END_WORD)]
-            out.append(pa.table({
-                "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": words + 1,
-                "n_known": known + int(end > 0), "train_tokens": np.full(n, tokens, np.int64),
-                "base_score": base + np.log10((end + 0.5) / smoothed), "score": total}))
+            for ids, held, texts in (b.columns for b in pa.ipc.open_stream(packed.as_buffer())):
+                n = len(ids)
+                total, base, known, words = np.zeros(n), np.zeros(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
+                for row, bounds, windows in byte_windows(texts):
+                    total[row: row + len(bounds) - 1] = _sums(bounds, table[windows])
+                for row, bounds, keys in word_keys(texts):
+                    count, part = table[keys], slice(row, row + len(bounds) - 1)
+                    base[part] = _sums(bounds, np.log10((count + 0.5) / smoothed))
+                    known[part], words[part] = _sums(bounds, count > 0), np.diff(bounds)
+                out.append(pa.table({
+                    "doc_id": ids, "held_out": held, "n_tokens": words + 1, "n_known": known + int(end > 0),
+                    "train_tokens": np.full(n, tokens, np.int64),
+                    "base_score": base + np.log10((end + 0.5) / smoothed), "score": total}))
         return pa.concat_tables(out)
 
     return score
