@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import read_table
@@ -25,11 +25,14 @@ KINDS = ("email", "ip", "card", "phone")
 FIT_DOCUMENTS = 3_000
 #: Parts of texts that it is fitted on, and their most words; a span has at most ``SPAN_WORDS`` of them.
 FIT_WINDOWS, WINDOW_WORDS, SPAN_WORDS = 600, 24, 7
+#: Length to which the words of these parts are cut.
+FIT_WORD = 64
 #: Words read on both sides of a digit or at-sign.
 CONTEXT_WORDS = 4
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # one that starts inside a number starts before, too
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -46,25 +49,23 @@ def luhn(digits: str) -> bool:
 
 
 def _emails(text: str):
-    """Matches of the email pattern; none reaches over white space, so only parts with an at-sign are searched."""
-    at = text.find("@")
+    """``(start, end)`` of the addresses, found from their at-signs: what can stand before one, then a domain."""
+    free, at = 0, text.find("@")
     while at >= 0:
-        start = at
-        while start and not text[start - 1].isspace():
-            start -= 1
-        stop = at
-        while stop < len(text) and not text[stop].isspace():
-            stop += 1
-        yield from _EMAIL.finditer(text, start, stop)
-        at = text.find("@", stop)
+        start = free + len(text[free:at].rstrip(_NAME))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of everything written in the usual way, by kind and then start."""
-    spans = [("email", *m.span()) for m in _emails(text)]
+    spans = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                                                      for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text)
+                  if all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
             if 13 <= len(digits) <= 19 and luhn(digits):
@@ -80,9 +81,12 @@ FEATURES = ("bias", "digits 0", "digits 1-3", "digits 4-8", "digits 9-12", "digi
             "ends in a digit", "starts with a digit or bracket", "dots", "spaces or hyphens")
 
 
-@lru_cache(maxsize=100_000)
 def span_features(span: str) -> tuple[int, ...]:
-    """The features that hold for a whole candidate span."""
+    """The features that hold for a whole candidate span, remembered for short ones."""
+    return _short_features(span) if len(span) <= 100 else _features(span)
+
+
+def _features(span: str) -> tuple[int, ...]:
     digits = re.sub("[^0-9]", "", span)
     letters = len(re.findall(r"[^\W\d_]", span))
     words = len(span.split())
@@ -100,6 +104,9 @@ def span_features(span: str) -> tuple[int, ...]:
     return tuple(i for i, x in enumerate(has) if x)
 
 
+_short_features = lru_cache(maxsize=100_000)(_features)
+
+
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     """A span without the punctuation around it."""
     while end > start and text[end - 1] in ".,;:!?\"'":
@@ -228,36 +235,50 @@ def disguised(kind: str, value: str, rng: random.Random) -> str:
     return rng.choice(("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "00{} {} {}")).format(local[:3], local[3:6], local[6:])
 
 
-def training_windows(texts: list[str], limit: int = FIT_WINDOWS) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """Texts of a few words with their spans: found ones as they are and disguised, and windows without any."""
+def training_windows(text: str) -> list[str]:
+    """The parts of a text around digits and at-signs, a few words each, long words and gaps cut short."""
+    spans, out = plain_spans(text), []
+    for words in _windows(text, CONTEXT_WORDS):
+        for own in (words[i: i + WINDOW_WORDS] for i in range(0, len(words), WINDOW_WORDS)):
+            start, end = own[0][0], own[-1][1]
+            if not any(a < start < b or a < end < b for _, a, b in spans):
+                gaps = [0, *(min(b[0] - a[1], 2) for a, b in zip(own, own[1:]))]
+                out.append("".join(text[a - gap: min(b, a + FIT_WORD)] for gap, (a, b) in zip(gaps, own)))
+    return out
+
+
+def training_examples(windows: list[str]) -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """Each window with its spans; one with a single span also disguised."""
     rng, out = random.Random(11), []
-    for text in texts:
-        spans = plain_spans(text)
-        for words in (words[i: i + WINDOW_WORDS] for words in _windows(text, CONTEXT_WORDS)
-                      for i in range(0, len(words), WINDOW_WORDS)):
-            if len(out) >= limit:
-                break
-            start, end = words[0][0], words[-1][1]
-            inside = [(k, a, b) for k, a, b in spans if a < end and b > start]
-            window = text[start:end]
-            if len(window) > 400 or any(a < start or b > end for _, a, b in inside):
-                continue
-            out.append((window, [(k, a - start, b - start) for k, a, b in inside]))
-            if len(inside) == 1:
-                kind, a, b = inside[0]
-                hidden = disguised(kind, text[a:b], rng)
-                before = text[start:a]
-                out.append((before + hidden + text[b:end], [(kind, len(before), len(before) + len(hidden))]))
+    for window in windows:
+        spans = plain_spans(window)
+        out.append((window, spans))
+        if len(spans) == 1:
+            (kind, a, b), = spans
+            hidden = disguised(kind, window[a:b], rng)
+            out.append((window[:a] + hidden + window[b:], [(kind, a, a + len(hidden))]))
     return out
 
 
-def fit_span_field(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> SpanField:
-    """Fit on about ``documents`` of the texts with digits or at-signs, chosen by a hash."""
-    known = docs.select("text").filter(F.col("text").rlike("[0-9]{4}|@") & (F.length("text") < 20_000))
+def fit_span_field(docs: DataFrame, documents: int = FIT_DOCUMENTS, windows: int = FIT_WINDOWS) -> SpanField:
+    """Fit on ``windows`` parts of about ``documents`` texts with numbers or at-signs, chosen by a hash.
+
+    Each kind of span gets a fifth of the parts at most, and so do parts without any.
+    """
+    known = docs.select("text", F.xxhash64("text").alias("h")).filter(F.col("text").rlike(r"[0-9]{3}|[0-9]\.[0-9]|@"))
     share = F.lit(documents / max(1, known.count()) * (1 << 20))
-    rows = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).select(
-        "text", F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(documents).collect()
-    return SpanField().fit(training_windows([row.text for row in rows]))
+
+    def parts(batches):
+        for batch in batches:
+            found = [w for text in batch.column(0).to_pylist() for w in training_windows(text)]
+            kinds = [next((span[0] for span in plain_spans(w)), "none") for w in found]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(kinds, pa.string())], ["part", "kind"])
+
+    found = (known.filter(F.pmod("h", F.lit(1 << 20)) < share).select("text")
+             .mapInArrow(parts, "part string, kind string").distinct())
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("part"), "part"))
+    rows = found.withColumn("place", place).filter(F.col("place") <= windows // 5).orderBy("place", "kind").collect()
+    return SpanField().fit(training_examples([row.part for row in rows]))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
