@@ -1,9 +1,9 @@
 """K-means clustering: distances, nearest centres, Lloyd iterations, recolouring.
 
-Centres are k rows (k is a small parameter), passed to tasks as literals.
-One Lloyd step is one aggregation: every task reduces its rows to k sums,
-counts and a squared-distance total before the shuffle, so a cluster holding
-most of the rows costs no more than any other.
+Centres are k rows (k is a small parameter).  Lloyd's iterations keep the rows as
+matrices on the executors (``blocks``); in each step every task reduces its rows to
+k sums, counts and a squared-distance total, so nothing is shuffled and a cluster
+holding most of the rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.blocks import NumericBlocks
+
 
 def squared_distances(cols: Sequence[str], centers: np.ndarray) -> Column:
     """Array of squared Euclidean distances from the row to each centre, in centre order."""
@@ -33,20 +35,16 @@ def nearest(d2: Column) -> Column:
     return (F.array_position(d2, F.array_min(d2)) - 1).cast("int")
 
 
-def lloyd_step(rows: DataFrame, cols: Sequence[str], centers: np.ndarray):
-    """Assign rows to their nearest centre; return (sums, counts, wcss) per cluster."""
-    d2 = squared_distances(cols, centers)
-    assigned = rows.select(*cols, d2.alias("_d2")).select(
-        *cols, nearest(F.col("_d2")).alias("_c"), F.array_min("_d2").alias("_m"))
-    stats = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), F.sum("_m").alias("w"),
-                                       *[F.sum(c).alias(f"s_{i}") for i, c in enumerate(cols)]).collect()
-    k, d = centers.shape
-    sums, counts, wcss = np.zeros((k, d)), np.zeros(k, dtype=np.int64), 0.0
-    for r in stats:
-        counts[r["_c"]] = r["n"]
-        wcss += r["w"] or 0.0
-        sums[r["_c"]] = [r[f"s_{i}"] for i in range(d)]
-    return sums, counts, wcss
+def _cluster_sums(centers: np.ndarray):
+    """For a matrix of rows: per centre, the sum, number and summed squared distance of the rows nearest to it."""
+    def of_matrix(rows: np.ndarray) -> np.ndarray:
+        d2 = np.column_stack([((rows - c) ** 2).sum(axis=1) for c in centers])
+        own = d2.argmin(axis=1)
+        k = len(centers)
+        weights = [*rows.T, np.ones(len(rows)), d2[np.arange(len(rows)), own]]
+        return np.column_stack([np.bincount(own, w, k) for w in weights])
+
+    return of_matrix
 
 
 def kmeans(rows: DataFrame, cols: Sequence[str], start: np.ndarray, tol: float = 1e-9,
@@ -71,16 +69,19 @@ def lloyd_path(rows: DataFrame, cols: Sequence[str], start: np.ndarray, tol: flo
     The within-cluster sum never rises from one step to the next.
     """
     centers = np.asarray(start, dtype=float)
-    for step in range(1, max_steps + 1):
-        sums, counts, wcss = lloyd_step(rows, cols, centers)
-        new = centers.copy()
-        filled = counts > 0
-        new[filled] = sums[filled] / counts[filled, None]
-        moved = np.sqrt(((new - centers) ** 2).sum(axis=1)).max()
-        centers = new
-        yield step, centers, counts, wcss
-        if moved <= tol:
-            return
+    with NumericBlocks(rows.select(*cols)) as blocks:
+        for step in range(1, max_steps + 1):
+            sums = blocks.merged(_cluster_sums(centers))
+            if sums is None:
+                return
+            counts, new = sums[:, -2].astype(np.int64), centers.copy()
+            filled = counts > 0
+            new[filled] = sums[filled, :-2] / counts[filled, None]
+            moved = np.sqrt(((new - centers) ** 2).sum(axis=1)).max()
+            centers = new
+            yield step, centers, counts, float(sums[:, -1].sum())
+            if moved <= tol:
+                return
 
 
 def _recolor(k_starts: Sequence[tuple[int, int]], max_steps: int):

@@ -1,9 +1,9 @@
 """Logistic regression by maximum likelihood over a distributed table.
 
-Each iteration is one aggregation over the cached feature rows that returns a
-model-sized summary (gradient, Hessian, log-likelihood) to the driver; the
-d x d Newton system is solved there.  The likelihood is evaluated in a form
-that stays finite for large |z|.
+A single evaluation is one aggregation.  The iterative fits keep the rows as
+matrices on the executors (``blocks``); each step returns only the summed gradient
+and Hessian to the driver, where the d x d Newton system is solved.  The
+likelihood is evaluated in a form that stays finite for large |z|.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.blocks import NumericBlocks
+
 
 def linear_score(cols: Sequence[str], theta: Sequence[float], intercept_last: bool = True) -> Column:
     """z = Σ theta_j x_j, with a trailing intercept term when ``intercept_last``."""
@@ -78,15 +80,37 @@ def summary(rows: DataFrame, cols: Sequence[str], theta: Sequence[float],
     return out
 
 
+def _design_blocks(rows: DataFrame, cols: Sequence[str]) -> NumericBlocks:
+    """Matrices of the features, a constant 1 and the label."""
+    return NumericBlocks(rows.select(*cols, F.lit(1.0).alias("_one"), "_y"))
+
+
+def _slopes(theta: np.ndarray, hessian: bool):
+    """For a matrix of the design: its rows, its gradient and, if wanted, its negative Hessian, in one array."""
+    def of_matrix(matrix: np.ndarray) -> np.ndarray:
+        x, y = matrix[:, :-1], matrix[:, -1]
+        z = x @ theta
+        small = np.exp(-np.abs(z))
+        p = np.where(z >= 0, 1.0, small) / (1.0 + small)
+        parts = [[len(y)], x.T @ (y - p)]
+        if hessian:
+            parts.append(((x * (p * (1.0 - p))[:, None]).T @ x).ravel())
+        return np.concatenate(parts)
+
+    return of_matrix
+
+
 def newton(rows: DataFrame, cols: Sequence[str], steps: int = 10) -> np.ndarray:
     """theta after ``steps`` Newton steps H s = -g from theta = 0; fails on a singular H."""
-    theta = np.zeros(len(cols) + 1)
-    for _ in range(steps):
-        s = summary(rows, cols, theta)
-        h = s["hessian"]
-        if not np.all(np.isfinite(h)) or np.linalg.matrix_rank(h) < len(theta):
-            raise ArithmeticError("Hessian of the log-likelihood is singular")
-        theta = theta + np.linalg.solve(h, -s["gradient"])
+    d = len(cols) + 1
+    theta = np.zeros(d)
+    with _design_blocks(rows, cols) as blocks:
+        for _ in range(steps):
+            sums = blocks.merged(_slopes(theta, hessian=True))
+            h = np.zeros((d, d)) if sums is None else sums[1 + d:].reshape(d, d)
+            if not np.all(np.isfinite(h)) or np.linalg.matrix_rank(h) < d:
+                raise ArithmeticError("Hessian of the log-likelihood is singular")
+            theta = theta + np.linalg.solve(h, sums[1: 1 + d])
     return theta
 
 
@@ -94,12 +118,13 @@ def gradient_ascent(rows: DataFrame, cols: Sequence[str], steps: int, rate: floa
                     scaled: bool = True) -> list[np.ndarray]:
     """Every theta of ``steps`` steps theta += rate * g (/ m when ``scaled``), from 0."""
     theta = np.zeros(len(cols) + 1)
-    path = [theta.copy()]
-    for _ in range(steps):
-        s = summary(rows, cols, theta, hessian=False, likelihood=False)
-        g = s["gradient"] / s["m"] if scaled and s["m"] else s["gradient"]
-        theta = theta + rate * g
-        path.append(theta.copy())
+    path = [theta]
+    with _design_blocks(rows, cols) as blocks:
+        for _ in range(steps):
+            sums = blocks.merged(_slopes(theta, hessian=False))
+            if sums is not None:
+                theta = theta + rate * (sums[1:] / sums[0] if scaled else sums[1:])
+            path.append(theta)
     return path
 
 

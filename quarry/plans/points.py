@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +49,6 @@ def _design(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.design(_points(spark, data_dir), FEATURES, "label")
 
 
-def _cached_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The design spread over one partition per core and kept for repeated passes."""
-    rows = _design(spark, data_dir).repartition(spark.sparkContext.defaultParallelism)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _terms_frame(spark: SparkSession, values) -> DataFrame:
     return spark.createDataFrame([(t, float(v)) for t, v in zip(TERMS, values)],
                                  "term string, value double")
@@ -66,21 +59,13 @@ def _terms_frame(spark: SparkSession, values) -> DataFrame:
 
 def logistic_newton(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood coefficients after ten Newton steps from zero."""
-    rows = _cached_design(spark, data_dir)
-    try:
-        theta = lg.newton(rows, FEATURES, NEWTON_STEPS)
-    finally:
-        rows.unpersist()
+    theta = lg.newton(_design(spark, data_dir), FEATURES, NEWTON_STEPS)
     return _terms_frame(spark, theta)
 
 
 def logistic_ascent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coefficient vector of 250 scaled gradient-ascent steps from zero."""
-    rows = _cached_design(spark, data_dir)
-    try:
-        path = lg.gradient_ascent(rows, FEATURES, ASCENT_STEPS, ASCENT_RATE, scaled=True)
-    finally:
-        rows.unpersist()
+    path = lg.gradient_ascent(_design(spark, data_dir), FEATURES, ASCENT_STEPS, ASCENT_RATE, scaled=True)
     data = [(step, t, float(v)) for step, theta in enumerate(path) for t, v in zip(TERMS, theta)]
     return spark.createDataFrame(data, "step int, term string, value double")
 
@@ -265,27 +250,22 @@ def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 
-def _kmeans_fit(spark: SparkSession, rows: DataFrame):
+def _kmeans_fit(rows: DataFrame):
     """Two-cluster Lloyd fit started from the rows with the two least point ids."""
     first = rows.orderBy("point_id").limit(2).collect()
     start = np.array([[r["x_0"], r["x_1"]] for r in first])
-    cached = (rows.select("x_0", "x_1").repartition(spark.sparkContext.defaultParallelism)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        centers, counts, wcss, _ = km.kmeans(cached, FEATURES, start)
-    finally:
-        cached.unpersist()
+    centers, counts, wcss, _ = km.kmeans(rows, FEATURES, start)
     return centers, counts, wcss
 
 
-def _fit_centers(spark: SparkSession, rows: DataFrame) -> np.ndarray:
-    return _kmeans_fit(spark, rows)[0]
+def _fit_centers(rows: DataFrame) -> np.ndarray:
+    return _kmeans_fit(rows)[0]
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-cluster k-means from the two rows with the least ids."""
     rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1")
-    centers, counts, wcss = _kmeans_fit(spark, rows)
+    centers, counts, wcss = _kmeans_fit(rows)
     data = [(c, float(centers[c, 0]), float(centers[c, 1]), int(counts[c]), float(wcss))
             for c in range(len(centers))]
     return spark.createDataFrame(data, "cluster int, c_0 double, c_1 double, n bigint, wcss double")
@@ -330,13 +310,8 @@ def kmeans_wcss_path(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1")
     first = rows.orderBy("point_id").limit(2).collect()
     start = np.array([[r["x_0"], r["x_1"]] for r in first])
-    cached = (rows.select("x_0", "x_1").repartition(spark.sparkContext.defaultParallelism)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        data = [(step, float(wcss), [float(v) for v in centers.ravel()])
-                for step, centers, _, wcss in km.lloyd_path(cached, FEATURES, start)]
-    finally:
-        cached.unpersist()
+    data = [(step, wcss, [float(v) for v in centers.ravel()])
+            for step, centers, _, wcss in km.lloyd_path(rows, FEATURES, start)]
     return spark.createDataFrame(data, "step int, wcss double, centers array<double>")
 
 
@@ -347,18 +322,14 @@ def kmeans_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     arbitrary, so agreement is counted up to swapping 0 and 1.
     """
     rows = _complete(spark, data_dir).select("point_id", "x_0", "x_1", "label")
-    centers = _fit_centers(spark, rows)
+    centers = _fit_centers(rows)
     assigned = rows.select("label", km.nearest(km.squared_distances(FEATURES, centers)).alias("cluster"))
     return lg.label_agreement(assigned, "label", "cluster", exact=False)
 
 
 def newton_fit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and mismatches of the Newton-fitted classifier's hard labels with the classes."""
-    rows = _cached_design(spark, data_dir)
-    try:
-        theta = lg.newton(rows, FEATURES, NEWTON_STEPS)
-    finally:
-        rows.unpersist()
+    theta = lg.newton(_design(spark, data_dir), FEATURES, NEWTON_STEPS)
     z = lg.linear_score(FEATURES, theta)
     scored = _complete(spark, data_dir).select("label", lg.heaviside(z).cast("int").alias("predicted"))
     return lg.label_agreement(scored, "label", "predicted", exact=True)
