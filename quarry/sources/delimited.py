@@ -2,7 +2,7 @@
 
 CSV is written RFC 4180 style (quotes doubled, fields with separators, quotes
 or line breaks quoted, null as an empty field) and read back with a declared
-schema and multi-line records, never with type inference.
+schema, never with type inference.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.tidy import tables_equivalent
+from quarry.sources.records import read_records
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -45,12 +46,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read every CSV file under ``path`` with a declared schema, header rows skipped.
 
-    Multi-line mode keeps quoted line breaks inside a field; it reads each file
-    in one task, so write many moderate files rather than one large one.
+    Line breaks inside quoted fields are kept.  A large file is read by many tasks
+    (see ``records``).  A record that does not fit the schema is an error.
     """
-    raw = (spark.read.options(**_READ_OPTIONS).option("multiLine", "true")
-           .option("mode", "FAILFAST").schema(schema).csv(path))
-    return raw.select(*[
+    parsed = read_records(spark, path).select(
+        F.from_csv("record", schema.simpleString(), {**_READ_OPTIONS, "mode": "FAILFAST"}).alias("r")).select("r.*")
+    return parsed.select(*[
         F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields])

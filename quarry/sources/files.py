@@ -1,16 +1,60 @@
-"""File-folder sources: whole text files, images as pixel rows, checksum audits.
+"""Folders of files: whole text files, images as pixel rows, checksum audits, and one file per row.
 
-Each reads a folder with a Spark data source (``text`` with ``wholetext``,
-``image``, ``binaryFile``), so files are spread over tasks and nothing passes
-through the driver.
+Each reader uses a Spark data source (``text`` with ``wholetext``, ``image``,
+``binaryFile``), so files are spread over tasks and nothing passes through the
+driver.  The writer's tasks write to the storage that the folder's address names.
 """
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _storage(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder's address, and the folder's path there."""
+    if folder.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    return pafs.FileSystem.from_uri(folder)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row of ``files(file_name, content)`` as a file of the new ``folder``; ``content`` is binary.
+
+    A file gets its name once it is complete, and the folder once all files are, so a
+    repeated task or a job that stops midway leaves nothing half-written in it.  An
+    existing folder, a repeated name, and a name with a slash are errors.
+    """
+    spark = files.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if storage.exists(target):
+        raise FileExistsError(folder)
+    odd = files.groupBy("file_name").count().where("count > 1 OR file_name IS NULL OR contains(file_name, '/')").first()
+    if odd:
+        raise ValueError(f"cannot be the name of one file: {odd['file_name']!r}")
+    staging = f"{folder}.{uuid.uuid4().hex}"
+
+    def write(batches):
+        system, path = _storage(staging)
+        for batch in batches:
+            for name, content in zip(batch.column(0), batch.column(1)):
+                part = f"{path}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(part) as out:
+                    out.write(content.as_buffer() or b"")
+                system.move(part, f"{path}/{name}")
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    storage.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(staging))
+    files.select("file_name", "content").mapInArrow(write, "n long").agg(F.sum("n")).collect()
+    if not storage.rename(spark._jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"{staging} could not be renamed to {folder}")
+
+
 def _base_name(path_col) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
@@ -26,7 +70,9 @@ def _empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file: its base name and its whole UTF-8 content, line breaks kept."""
     df = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    texts = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    # the metadata hold names as in an address, where a space is %20 and a plus sign stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    texts = df.select(name.alias("file_name"), F.col("value").alias("text"))
     return texts.union(_empty_files(spark, folder, pattern).withColumn("text", F.lit("")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import random
 import struct
 import tempfile
 
@@ -35,6 +36,34 @@ def test_csv_round_trip_keeps_quotes_commas_line_breaks_and_nulls(spark):
     assert tidy.tables_equivalent(back, df).first()["equivalent"]
 
 
+@pytest.mark.parametrize("part_bytes", [7, 64, 1_000, 1 << 27])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(spark, part_bytes, line_end):
+    rng = random.Random(part_bytes)
+    # Made-up fields with the awkward cases: quotes, separators and line breaks, some longer than a part of the file.
+    rows = [(i, rng.choice([None, "", "plain", 'a "b"', "x,y", "two\nlines", '"', '\n"\n', "long\n" * 40, " é "]),
+             rng.choice([None, "end", 'q"'])) for i in range(60)]
+    folder = _folder()
+    with open(os.path.join(folder, "all.csv"), "w", newline="", encoding="utf-8") as fh:
+        fh.write(f"id,a,b{line_end}")
+        for i, *values in rows:
+            fields = ["" if v is None else '""' if v == "" else '"' + v.replace('"', '""') + '"'
+                      if set(v) & set('",\n') else v for v in values]
+            fh.write(",".join([str(i), *fields]) + line_end + (line_end if i % 20 == 3 else ""))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType()),
+                           T.StructField("b", T.StringType())])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        got = delimited.read_csv(spark, folder, schema)
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == rows
+        assert part_bytes > 1_000 or got.rdd.getNumPartitions() > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_whitespace_table_splits_on_runs_of_space(spark):
     folder = _folder()
     with open(os.path.join(folder, "points.txt"), "w") as fh:
@@ -54,6 +83,21 @@ def test_text_files_are_read_whole(spark):
     assert got == texts
 
 
+def test_rows_become_files_all_at_once(spark):
+    rows = [("a.txt", "one\ntwo"), ("b c.txt", "é"), ("empty.txt", "")]
+    table = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in rows], "file_name string, content binary")
+    folder = f"{_folder()}/out"
+    files.write_files(table, folder)
+    assert sorted(os.listdir(folder)) == [n for n, _ in rows]
+    assert sorted(map(tuple, files.read_text_files(spark, folder).collect())) == rows
+    with pytest.raises(FileExistsError):
+        files.write_files(table, folder)
+    for name in ("a.txt", "up/down"):
+        with pytest.raises(ValueError, match=name):
+            files.write_files(table.union(spark.createDataFrame([(name, bytearray())], table.schema)), folder + "2")
+    assert not os.path.exists(folder + "2")
+
+
 def _bmp(pixels: np.ndarray) -> bytes:
     """An uncompressed 24-bit BMP: bottom row first, blue-green-red, rows padded to 4 bytes."""
     h, w, _ = pixels.shape
