@@ -20,14 +20,15 @@ class ListingMarkup:
 
     item_open: str = '<li class="result-entry">'
     item_close: str = "</li>"
-    name: str = r'<a class="entry-name"[^>]*><span>(.*?)</span>'
+    name: str = r'(?s)<a class="entry-name"[^>]*><span>(.*?)</span>'
     stars: str = r'alt="([^"]*?) star rating"'
     reviews: str = r"(\d+) reviews?\b"
     price: str = r'<span class="price-band">\s*(\$+)\s*</span>'
 
 
 def _field(item: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(item, pattern, 1), F.lit(""))
+    """The pattern's first group, empty or not; null where the pattern does not occur."""
+    return F.when(item.rlike(pattern), F.regexp_extract(item, pattern, 1))
 
 
 def extract_listings(pages: DataFrame, id_col: str, html_col: str,

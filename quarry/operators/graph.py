@@ -79,14 +79,15 @@ def adjacency_lists(coo: DataFrame, rows: DataFrame) -> DataFrame:
     """Row-compressed form: per row id, sorted column indices, values and start offset.
 
     Rows without entries are kept (empty arrays).  Offsets are an exclusive
-    prefix sum of row lengths in id order, computed without a single-task window.
+    prefix sum of row lengths in id order, computed from the lengths alone; a list
+    is only sent to the task that builds it.
     """
+    lengths = rows.join(coo.groupBy("i").agg(F.count("*").alias("n")), "i", "left").select(
+        "i", F.coalesce("n", F.lit(0)).alias("n"))
+    offsets = exclusive_prefix_sum(lengths, "i", "n", "offset").select("i", "offset")
     lists = coo.groupBy("i").agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("e"))
-    full = rows.join(lists, "i", "left").select(
-        "i", F.coalesce(F.col("e"), F.array().cast("array<struct<j:bigint,v:double>>")).alias("e"))
-    sized = full.withColumn("n", F.size("e").cast("long"))
-    with_offset = exclusive_prefix_sum(sized, "i", "n", "offset")
-    return with_offset.select("i", "offset", F.col("e.j").alias("cols"), F.col("e.v").alias("vals"))
+    entries = F.coalesce(F.col("e"), F.array().cast("array<struct<j:bigint,v:double>>"))
+    return offsets.join(lists, "i", "left").select("i", "offset", entries["j"].alias("cols"), entries["v"].alias("vals"))
 
 
 def spmv_lists(lists: DataFrame, x: DataFrame) -> DataFrame:

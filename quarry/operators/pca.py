@@ -107,11 +107,12 @@ def center_columns(df: DataFrame, cols: Sequence[str], suffix: str = "") -> Data
 def left_singular_vectors(df: DataFrame, cols: Sequence[str], id_col: str, k: int) -> DataFrame:
     """First ``k`` columns of U in the thin SVD of the centred complete rows: U = X V Σ⁻¹.
 
-    One row per input row with ``u1`` .. ``uk``; components with a zero
-    singular value are left out.
+    One row per input row with ``u1`` .. ``uk``, null where the component's singular
+    value is zero within rounding.
     """
     means, _, s, vt = principal_axes(df, cols)
     rows = complete_rows(df, cols)
-    outs = [(projection(cols, means, vt[j]) / F.lit(float(s[j]))).alias(f"u{j + 1}")
-            for j in range(min(k, len(s))) if s[j] > 0]
+    zero = s.max(initial=0) * len(cols) * np.finfo(float).eps
+    outs = [(projection(cols, means, vt[j]) / F.lit(float(s[j])) if s[j] > zero else F.lit(None).cast("double"))
+            .alias(f"u{j + 1}") for j in range(min(k, len(s)))]
     return rows.select(id_col, *outs)

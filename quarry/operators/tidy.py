@@ -34,13 +34,18 @@ def cast_wide(df: DataFrame, key: str, value: str, keys: Sequence[str],
               names: Sequence[str] | None = None) -> DataFrame:
     """Rows become columns: one column per listed key value, no aggregation.
 
-    Groups by all other columns.  Each (group, key) must hold at most one row;
-    ``max`` over a single row is that row's value.
+    Groups by all other columns.  Two rows for one cell, that is with the same
+    (group, key), are an error.
     """
     fixed = [c for c in df.columns if c not in (key, value)]
     names = list(names or keys)
-    aggs = [F.max(F.when(F.col(key) == F.lit(k), F.col(value))).alias(n)
-            for k, n in zip(keys, names)]
+
+    def cell(k: str) -> Column:
+        own = F.col(key) == F.lit(k)
+        return F.when(F.count_if(own) > 1, F.raise_error(F.lit(f"two rows for one cell of {key} {k}"))).otherwise(
+            F.max(F.when(own, F.col(value))))
+
+    aggs = [cell(k).alias(n) for k, n in zip(keys, names)]
     return df.groupBy(*fixed).agg(*aggs)
 
 

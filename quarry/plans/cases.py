@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import tidy
+from quarry.operators.frames import join_tables, ratio_column
 from quarry.session import read_table
 
 ID_COLS = ("country", "iso2", "iso3", "year")
@@ -82,6 +83,15 @@ def tb_sex_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("ratio", ratio)
 
 
+def tb_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported cases as a share of the population, for every country and year with a population record."""
+    wide = _distinct(spark, data_dir)
+    cases = wide.select("country", "year", tidy.sum_present(count_columns(wide)).cast("long").alias("cases"))
+    population = read_table(spark, data_dir, "country_population").dropDuplicates()
+    both = join_tables(cases, population, ["country", "year"], "right")
+    return ratio_column(both.select("country", "year", "cases", "population"), "prevalence", "cases", "population")
+
+
 def _sex_letter(code: str) -> str | None:
     import re
 
@@ -134,6 +144,11 @@ tt AS (SELECT country, year, type, sex,
 
 TB_TIDY_SQL = f"WITH {_TIDY_SQL} SELECT country, year, type, sex, age_group, count FROM tt"
 
+TB_PREVALENCE_SQL = f"""WITH {_TIDY_SQL},
+c AS (SELECT country, year, sum(count)::BIGINT AS cases FROM tt GROUP BY 1, 2)
+SELECT country, year, cases, population, cases / nullif(population, 0) AS prevalence
+FROM (SELECT DISTINCT * FROM country_population) LEFT JOIN c USING (country, year)"""
+
 TB_CAST_SEX_SQL = f"""WITH {_TIDY_SQL}
 SELECT country, year, type, age_group, max(count) FILTER (WHERE sex = 'male') AS male,
        max(count) FILTER (WHERE sex = 'female') AS female

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ingest as ing
 from quarry.operators import relational as rel
-from quarry.operators.positions import global_position
+from quarry.operators.frames import bind_columns, head_tail, ratio_column, tables_close, top_rows
+from quarry.operators.positions import global_position, rank_small
+from quarry.operators.tidy import cast_wide
 from quarry.session import new_output_dir, read_table, shared_root
 from quarry.sources.delimited import read_csv, verified_csv_export, write_csv
 
@@ -25,6 +27,8 @@ TOP_CITIES = 7          # busiest cities in the city breakdowns
 TOP_PROFILE_TYPES = 5   # types in the hour-of-day profile
 WINDOW_START = "2024-03-01 00:00:00"
 WINDOW_END = "2024-03-08 00:00:00"
+COMPARED_YEARS = (2023, 2024)
+DELAY_EXTREMES = 100    # slowest and quickest requests reported
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
 
@@ -200,6 +204,36 @@ def stacked_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("city", "complaint_type", "n", "bottom", "top")
 
 
+def type_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of the top types in the seven busiest cities, one column per city by rank.
+
+    ``cities`` names the columns, the same on every row.  A type has null where
+    it has no request, and columns without a city are null.
+    """
+    req = _type_city_requests(spark, data_dir)
+    ranked = _top_city_groups(spark, data_dir, TOP_CITIES, req).select(F.upper("folded_city").alias("city"), "rank")
+    cities = [row["city"] for row in ranked.orderBy("rank").collect()]
+    types = _top_types(spark, data_dir, TOP_TYPES, req).select("complaint_type")
+    counts = _city_type_counts(spark, data_dir, req).join(F.broadcast(types), "complaint_type")
+    columns = [f"city_{k + 1}" for k in range(TOP_CITIES)]
+    wide = cast_wide(counts, "city", "n", cities, columns[:len(cities)])
+    return wide.select("complaint_type", *(F.col(c) if c in wide.columns else F.lit(None).cast("long").alias(c)
+                                           for c in columns),
+                       F.array(*map(F.lit, cities)).cast("array<string>").alias("cities"))
+
+
+def type_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per lower-cased type in two years side by side, with the change and the growth between them."""
+    first, second = COMPARED_YEARS
+    text = (F.col("created_date") >= str(first)) & (F.col("created_date") < str(second + 1))
+    year = F.year("created_ts")
+    counts = (_valid_requests(spark, data_dir, "complaint_type", where=text).where(year.between(first, second))
+              .groupBy(_folded("complaint_type").alias("complaint_type"))
+              .agg(F.count_if(year == first).alias(f"n_{first}"), F.count_if(year == second).alias(f"n_{second}")))
+    change = F.col(f"n_{second}") - F.col(f"n_{first}")
+    return ratio_column(counts.withColumn("change", change), "growth", "change", f"n_{first}")
+
+
 SHARES_TOLERANCE = 1e-12  # largest share difference accepted between the report and its export
 
 
@@ -210,8 +244,6 @@ def shares_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     within ``SHARES_TOLERANCE``.  One row: unmatched rows on each side,
     differing rows, the largest share difference and whether the copy is close.
     """
-    from quarry.operators.frames import tables_close
-
     report = type_city_shares(spark, data_dir)
     out = new_output_dir(spark, "type_city_shares_csv")
     write_csv(report, out)
@@ -272,6 +304,31 @@ def complaints_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- picks
 
 
+def _delay_extremes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The timed requests that took longest from creation to the store, and those that took least."""
+    timed = _valid_requests(spark, data_dir, "agency").where(~F.col("untimed")).select(
+        "complaint_id", "agency", (rel.ntz_micros(F.col("loaded_at")) - rel.ntz_micros(F.col("created_ts")))
+        .alias("delay_us"))
+    by_id = F.col("complaint_id").asc()
+    return (rank_small(top_rows(timed, "delay_us", DELAY_EXTREMES, "complaint_id"), [F.desc("delay_us"), by_id], "pos"),
+            rank_small(head_tail(timed, ["delay_us", "complaint_id"], DELAY_EXTREMES), [F.asc("delay_us"), by_id], "pos"))
+
+
+def load_delay_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 slowest and the 100 quickest requests on their way to the store, numbered from the extreme."""
+    slowest, quickest = (rows.select("pos", "complaint_id", "agency", "delay_us")
+                         for rows in _delay_extremes(spark, data_dir))
+    return slowest.select(F.lit("slowest").alias("side"), "*").union(
+        quickest.select(F.lit("quickest").alias("side"), "*"))
+
+
+def load_delay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slowest and the quickest requests side by side by position, with the gap between their delays."""
+    slowest, quickest = (rows.select("pos", F.col("complaint_id").alias(f"{side}_id"), F.col("delay_us").alias(f"{side}_us"))
+                         for side, rows in zip(("slowest", "quickest"), _delay_extremes(spark, data_dir)))
+    return bind_columns(slowest, quickest, "pos", [("gap_us", "slowest_us", "quickest_us")])
+
+
 def agency_representative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency, the request with the least id."""
     req = _requests(spark, data_dir, "agency", "complaint_type", "city")
@@ -332,6 +389,36 @@ SELECT complaint_id, created_ts, strftime(created_ts, '%H:%M:%S.%f') = '00:00:00
        agency, complaint_type, descriptor, city, loaded_at
 FROM r"""
 
+COMPLAINT_SLICE_SQL = f"""
+WITH c AS ({COMPLAINT_INGEST_SQL}),
+p AS (SELECT complaint_id, row_number() OVER (ORDER BY created_ts, complaint_id) - 1 AS pos, created_ts,
+             complaint_type, city, count(*) OVER () AS n FROM c),
+e AS (SELECT arg_min(pos, complaint_id) AS first, arg_max(pos, complaint_id) AS last FROM p)
+SELECT 'position' AS slice, * EXCLUDE n FROM p WHERE pos >= n // 4 AND pos < n // 2
+UNION ALL SELECT 'label', p.* EXCLUDE n FROM p, e WHERE pos BETWEEN first AND last"""
+
+LOAD_DELAY_EXTREMES_SQL = f"""
+WITH c AS ({COMPLAINT_INGEST_SQL}),
+d AS (SELECT complaint_id, agency, date_diff('microsecond', created_ts, loaded_at)::BIGINT AS delay_us
+      FROM c WHERE NOT untimed),
+p AS (SELECT *, row_number() OVER (ORDER BY delay_us DESC, complaint_id) AS slow,
+             row_number() OVER (ORDER BY delay_us, complaint_id) AS quick FROM d)
+SELECT 'slowest' AS side, slow::INT AS pos, complaint_id, agency, delay_us FROM p WHERE slow <= 100
+UNION ALL SELECT 'quickest', quick::INT, complaint_id, agency, delay_us FROM p WHERE quick <= 100"""
+
+LOAD_DELAY_PAIRS_SQL = f"""
+WITH e AS ({LOAD_DELAY_EXTREMES_SQL})
+SELECT a.pos, a.complaint_id AS slowest_id, a.delay_us AS slowest_us, b.complaint_id AS quickest_id,
+       b.delay_us AS quickest_us, a.delay_us - b.delay_us AS gap_us
+FROM e a JOIN e b ON a.pos = b.pos WHERE a.side = 'slowest' AND b.side = 'quickest'"""
+
+TYPE_YEAR_CHANGE_SQL = f"""
+WITH c AS ({COMPLAINT_INGEST_SQL}),
+n AS (SELECT lower(complaint_type) AS complaint_type, count(*) FILTER (year(created_ts) = 2023) AS n_2023,
+             count(*) FILTER (year(created_ts) = 2024) AS n_2024
+      FROM c WHERE year(created_ts) IN (2023, 2024) GROUP BY 1)
+SELECT *, n_2024 - n_2023 AS change, (n_2024 - n_2023) / nullif(n_2023, 0) AS growth FROM n"""
+
 DISTINCT_AGENCIES_SQL = "SELECT DISTINCT agency FROM complaint_log"
 
 CITY_DISTINCT_COUNTS_SQL = """
@@ -388,6 +475,12 @@ SELECT ct.complaint_type, ct.city, ct.n, t25.type_total::BIGINT AS type_total,
        ct.n / t25.type_total AS share
 FROM ct JOIN t25 ON ct.complaint_type = t25.ft"""
 
+TYPE_CITY_MATRIX_SQL = f"""
+WITH s AS ({TYPE_CITY_SHARES_SQL}), c AS ({TOP_CITIES_SQL})
+SELECT complaint_type, {", ".join(f"max(s.n) FILTER (c.rank = {k}) AS city_{k}" for k in range(1, 8))},
+       (SELECT list(city ORDER BY rank) FROM c WHERE rank <= 7) AS cities
+FROM s JOIN c USING (city) GROUP BY 1"""
+
 STACKED_CITY_TOTALS_SQL = f"""
 WITH {_REQ_SQL}, {_BUSY_CITIES_TOP_TYPES_SQL},
 s AS (SELECT ct.* FROM ct JOIN t25 ON ct.complaint_type = t25.ft)

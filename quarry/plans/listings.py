@@ -19,8 +19,10 @@ WITH p AS (SELECT page_id, string_split(html, '<li class="result-entry">') AS pa
 i AS (SELECT page_id, unnest(range(1, len(parts)))::INT AS rank, unnest(parts[2:]) AS piece FROM p),
 j AS (SELECT page_id, rank, split_part(piece, '</li>', 1) AS item FROM i)
 SELECT page_id, rank,
-  nullif(regexp_extract(item, '<a class="entry-name"[^>]*><span>(.*?)</span>', 1), '') AS name,
-  nullif(regexp_extract(item, 'alt="([^"]*?) star rating"', 1), '') AS stars,
+  CASE WHEN regexp_matches(item, '(?s)<a class="entry-name"[^>]*><span>.*?</span>')
+    THEN regexp_extract(item, '(?s)<a class="entry-name"[^>]*><span>(.*?)</span>', 1) END AS name,
+  CASE WHEN regexp_matches(item, 'alt="[^"]*? star rating"')
+    THEN regexp_extract(item, 'alt="([^"]*?) star rating"', 1) END AS stars,
   CAST(nullif(regexp_extract(item, '(\d+) reviews?\b', 1), '') AS INTEGER) AS reviews,
   nullif(regexp_extract(item, '<span class="price-band">\s*(\$+)\s*</span>', 1), '') AS price
 FROM j"""

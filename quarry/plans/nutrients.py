@@ -45,6 +45,13 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
                                        for k in range(PROJECT_COMPONENTS)])
 
 
+def left_singular_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete product's entries in the six left singular vectors of the centred table."""
+    k = len(REGIONS)
+    found = pca.left_singular_vectors(_table(spark, data_dir), REGIONS, "product_id", k)
+    return found.select("product_id", F.array(*(f"u{j + 1}" for j in range(k))).alias("u"))
+
+
 def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two regions of largest absolute loading in each component."""
     _, _, _, vt = _axes(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import vectors
 from quarry.operators import clustering as km
 from quarry.operators import grids
 from quarry.operators import logistic as lg
@@ -117,6 +118,28 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "point_id", z.alias("z"), lg.sigmoid(z).alias("prob"), lg.heaviside(z).cast("int").alias("predicted"))
 
 
+def class_axis_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point projected onto the line through the two class means.
+
+    ``t`` is the signed distance along the line from the middle between the means,
+    above 0 on the side of class 1.  All is null if a class is missing or the means are equal.
+    """
+    rows = _complete(spark, data_dir)
+    means = {r["label"]: np.array([r["a"], r["b"]]) for r in rows.where(F.col("label").isin(0, 1)).groupBy("label").agg(
+        F.avg("x_0").alias("a"), F.avg("x_1").alias("b")).collect()}
+    if len(means) < 2 or np.array_equal(means[0], means[1]):
+        return rows.select("point_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("t", "double"), ("projection", "array<double>"), ("distance", "double"))))
+    middle, axis = (F.array(*(F.lit(float(v)) for v in vector)) for vector in (
+        (means[0] + means[1]) / 2, means[1] - means[0]))
+    x = vectors.assemble(FEATURES, constant=None)
+    off = rows.select("point_id", x.alias("x"), vectors.add(x, vectors.scale(middle, F.lit(-1.0))).alias("off"))
+    along = off.select("point_id", "x", vectors.dot(F.col("off"), vectors.unit(axis)).alias("t"),
+                       vectors.add(middle, vectors.project(F.col("off"), axis)).alias("projection"))
+    gap = vectors.norm(vectors.add(F.col("x"), vectors.scale(F.col("projection"), F.lit(-1.0))))
+    return along.select("point_id", "t", "projection", gap.alias("distance"))
+
+
 def misclassified_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose predicted label differs from the true one, with match totals."""
     z = lg.linear_score(FEATURES, THETA)
@@ -182,26 +205,26 @@ def density_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class, the x_0 density on 100 grid points and the class quartiles."""
+    """Per class, the x_0 density on 100 grid points and the class quartiles.
+
+    A class with one row, or with equal values only, has no density: it is null there.
+    """
     vals = _points(spark, data_dir).where(F.col("x_0").isNotNull()).select("label", "x_0")
     per = vals.groupBy("label").agg(F.count("x_0").alias("n"), F.stddev_samp("x_0").alias("s"),
                                     F.min("x_0").alias("lo"), F.max("x_0").alias("hi")).collect()
-    bw, grids_by, scale = {}, {}, {}
-    for r in per:
-        if r["n"] < 2 or not r["s"]:
-            continue
-        bw[r["label"]], grids_by[r["label"]] = _kde_params(r["s"], r["n"], r["lo"], r["hi"], VIOLIN_POINTS)
-        scale[r["label"]] = r["n"] * bw[r["label"]]
-    usable = vals.where(F.col("label").isin(list(bw)))
-    sums = grids.grid_sums(usable, ["x_0"], VIOLIN_POINTS,
-                           grids.gaussian_1d_by_group(grids_by, bw), group="label", group_type="int")
-    table = spark.createDataFrame(
-        [(int(g), k, float(grids_by[g][k]), float(scale[g])) for g in bw for k in range(VIOLIN_POINTS)],
-        "label int, k int, x double, scale double")
+    widths, places, table = {}, {}, []
+    for label, n, s, lo, hi in per:
+        h, grid = _kde_params(s or 0.0, n, lo, hi, VIOLIN_POINTS)
+        if h > 0:
+            widths[label], places[label] = h, grid
+        table += [(label, k, float(x), float(n * h) if h > 0 else None) for k, x in enumerate(grid)]
+    sums = grids.grid_sums(vals.where(F.col("label").isin(list(widths))), ["x_0"], VIOLIN_POINTS,
+                           grids.gaussian_1d_by_group(places, widths), group="label", group_type="int")
+    grid = spark.createDataFrame(table, "label int, k int, x double, scale double")
     quart = stats.group_quantiles(vals, ["label"], "x_0", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    dens = sums.join(table, (sums["g"] == table["label"]) & (sums["cell"] == table["k"])).select(
-        "label", "k", "x", (F.col("total") / F.col("scale")).alias("density"))
-    return dens.join(quart, "label").select("label", "k", "x", "density", "q1", "median", "q3")
+    dens = grid.join(sums.select(F.col("g").alias("label"), F.col("cell").alias("k"), "total"), ["label", "k"], "left")
+    return dens.join(quart, "label").select("label", "k", "x", (F.col("total") / F.col("scale")).alias("density"),
+                                            "q1", "median", "q3")
 
 
 def hexbin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +358,16 @@ def newton_fit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.label_agreement(scored, "label", "predicted", exact=True)
 
 
+CLASS_AXIS_PROJECTION_SQL = """
+WITH p AS (SELECT * FROM labeled_points WHERE x_0 IS NOT NULL AND x_1 IS NOT NULL),
+m AS (SELECT avg(x_0) FILTER (label = 0) AS a0, avg(x_1) FILTER (label = 0) AS b0,
+             avg(x_0) FILTER (label = 1) AS a1, avg(x_1) FILTER (label = 1) AS b1 FROM p),
+u AS (SELECT (a0 + a1) / 2 AS ca, (b0 + b1) / 2 AS cb, (a1 - a0) / sqrt((a1 - a0) ** 2 + (b1 - b0) ** 2) AS ua,
+             (b1 - b0) / sqrt((a1 - a0) ** 2 + (b1 - b0) ** 2) AS ub FROM m),
+t AS (SELECT *, (x_0 - ca) * ua + (x_1 - cb) * ub AS t FROM p, u)
+SELECT point_id, t, [ca + t * ua, cb + t * ub] AS projection, abs((x_0 - ca) * ub - (x_1 - cb) * ua) AS distance
+FROM t"""
+
 COLUMN_EXTENT_SQL = """
 WITH l AS (SELECT 'x_0' AS feature, x_0 AS v FROM labeled_points UNION ALL
            SELECT 'x_1', x_1 FROM labeled_points)

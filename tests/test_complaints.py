@@ -117,6 +117,11 @@ SQL_CHECKED = {
     "agency_representative": plans.AGENCY_REPRESENTATIVE_SQL,
     "agency_type_counts": plans.AGENCY_TYPE_COUNTS_SQL,
     "shares_export_check": plans.SHARES_EXPORT_CHECK_SQL,
+    "type_city_matrix": plans.TYPE_CITY_MATRIX_SQL,
+    "type_year_change": plans.TYPE_YEAR_CHANGE_SQL,
+    "load_delay_extremes": plans.LOAD_DELAY_EXTREMES_SQL,
+    "load_delay_pairs": plans.LOAD_DELAY_PAIRS_SQL,
+    "complaint_slice": plans.COMPLAINT_SLICE_SQL,
 }
 
 
