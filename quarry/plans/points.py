@@ -258,9 +258,7 @@ def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     cov = np.array([[st["v0"], st["c"]], [st["c"], st["v1"]]]) * n ** (-1.0 / 3.0)
     g0 = np.linspace(st["a0"], st["b0"], DENSITY_2D_POINTS)
     g1 = np.linspace(st["a1"], st["b1"], DENSITY_2D_POINTS)
-    m0, m1 = np.meshgrid(g0, g1, indexing="ij")
-    grid = np.column_stack([m0.ravel(), m1.ravel()])
-    sums = grids.grid_sums(pts, ["x_0", "x_1"], len(grid), grids.gaussian_2d(grid, cov))
+    sums = grids.grid_sums(pts, ["x_0", "x_1"], len(g0) * len(g1), grids.gaussian_2d(g0, g1, cov))
     m = DENSITY_2D_POINTS
     i = (F.col("cell") / m).cast("int")
     j = (F.col("cell") % m).cast("int")
