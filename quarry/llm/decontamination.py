@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -63,15 +64,19 @@ def string_tiles(doc: np.ndarray, item: np.ndarray, shortest: int = SHORTEST_TIL
         if longest > 2 * size:
             size = longest
             continue
-        again = False
-        for length, i, j in sorted(found, key=lambda m: (-m[0], m[1], m[2])):
-            if free_doc[i: i + length].all() and free_item[j: j + length].all():
-                free_doc[i: i + length] = free_item[j: j + length] = False
-                tiles.append((length, i, j))
-            else:
-                again = True  # what is left of it may still be long enough
-        if again:
-            continue
+        waiting = [(-length, i, j) for length, i, j in found]
+        heapify(waiting)
+        while waiting:
+            length, i, j = heappop(waiting)
+            free = free_doc[i: i - length] & free_item[j: j - length]
+            if free.all():
+                free_doc[i: i - length] = free_item[j: j - length] = False
+                tiles.append((-length, i, j))
+                continue
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]])))
+            for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):  # what is left of it waits for its turn
+                if b - a >= size:
+                    heappush(waiting, (a - b, i + a, j + a))
         if size == shortest:
             break
         size = max(shortest, size // 2)
