@@ -3,8 +3,8 @@
 A raw row is valid when its creation text parses, strictly, as
 ``YYYY-MM-DD HH:MM:SS.fff`` to a real calendar time.  Valid rows are collapsed
 to one per key; invalid ones are set aside with a reason.  The output is
-written with overwrite semantics, so running again, or again after a failed
-run, leaves exactly the same table.
+published as a new version, so running again, or again after a failed run, gives
+exactly the same table, and readers always find a whole one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.relational import collapse_copies
+from quarry.operators.versions import publish
 
 RAW_COMPLAINT_SCHEMA = T.StructType([
     T.StructField("complaint_id", T.LongType()),
@@ -87,14 +88,9 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 
 def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean table to ``out_dir/clean`` and rejects to ``out_dir/quarantine``.
+    """Publish rejects in ``out_dir/quarantine`` and then the clean table in ``out_dir/clean``.
 
-    Both are overwritten as a whole, so a rerun or a restart after a failure
-    produces the same table with no key twice.  Returns the clean table as
-    read back from storage.
+    Returns the clean table as read back from storage.
     """
-    spark = raw.sparkSession
-    clean_path, bad_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    clean_requests(raw).write.mode("overwrite").parquet(clean_path)
-    quarantined_rows(raw).write.mode("overwrite").parquet(bad_path)
-    return spark.read.parquet(clean_path)
+    publish(quarantined_rows(raw), f"{out_dir}/quarantine")
+    return publish(clean_requests(raw), f"{out_dir}/clean")

@@ -71,8 +71,8 @@ def _store_dir(spark: SparkSession, data_dir: str) -> str:
 def complaint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean request table: valid dates, one row per id; bad dates quarantined.
 
-    Written under the shared folder at a path fixed by the input, so a rerun
-    overwrites it with the same content.
+    Published under the shared folder at a path fixed by the input, so a rerun
+    replaces it with the same content.
     """
     raw = spark.read.schema(ing.RAW_COMPLAINT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/complaint_log.parquet")
     return ing.ingest(raw, _store_dir(spark, data_dir))

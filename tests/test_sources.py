@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import ingest as ing
 from quarry.operators import tidy
+from quarry.operators.versions import latest_version
 from quarry.sources import delimited, files
 from quarry.streaming.requests import run_ingest_stream
 
@@ -158,6 +159,21 @@ def test_stream_takes_late_rows_and_corrected_copies(spark):
     assert {r["complaint_id"]: r["complaint_type"] for r in final.collect()} == {1: "Heat", 2: "Noise"}
 
 
+def test_merges_take_only_new_arrivals_and_keep_whole_versions(spark):
+    base, t0 = _folder(), dt.datetime(2024, 3, 1)
+    # Made-up log rows, one new request in each run and none in the third.
+    for run, rows in enumerate([[(1, "2024-03-01 08:00:00.000", "A", "Noise", None, "X", t0)],
+                                [(2, "2024-03-02 08:00:00.000", "A", "Heat", None, "X", t0)], []]):
+        if rows:
+            spark.createDataFrame(rows, ing.RAW_COMPLAINT_SCHEMA).write.mode("append").parquet(f"{base}/in")
+        found = run_ingest_stream(spark, f"{base}/in", ing.RAW_COMPLAINT_SCHEMA, f"{base}/out")
+        assert {r["complaint_id"] for r in found.collect()} == set(range(1, min(run, 1) + 2))
+    assert len(os.listdir(f"{base}/out/clean")) == 2
+    unfinished = f"{base}/out/clean/{10 ** 19}-stopped"
+    os.makedirs(unfinished)
+    assert latest_version(spark, f"{base}/out/clean")[0] != unfinished
+
+
 def test_stream_drops_copies_across_batches_and_resumes(spark):
     base = _folder()
     landing, out = f"{base}/landing", f"{base}/out"
