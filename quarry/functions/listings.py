@@ -43,7 +43,7 @@ def extract_listings(pages: DataFrame, id_col: str, html_col: str,
         (F.col("_i") + 1).cast("int").alias("rank"),
         _field(item, markup.name).alias("name"),
         _field(item, markup.stars).alias("stars"),
-        _field(item, markup.reviews).cast("int").alias("reviews"),
+        _field(item, markup.reviews).try_cast("int").alias("reviews"),
         _field(item, markup.price).alias("price"))
 
 

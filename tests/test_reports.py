@@ -96,3 +96,10 @@ def test_codebook_is_as_good_as_plain_k_means(spark, sf_small):
         own = np.linalg.norm(x[:, None] - centers, axis=2).argmin(axis=1)
         centers = np.array([x[own == c].mean(axis=0) for c in range(2)])
     assert got[0].wcss <= 1.01 * ((x - centers[own]) ** 2).sum()
+
+
+def test_a_review_count_beyond_the_integers_is_missing_and_stops_nothing(spark):
+    # made-up page with an impossible number of reviews
+    html = '<li class="result-entry">99999999999 reviews</li><li class="result-entry">12 reviews</li>'
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert [r.reviews for r in extract_listings(pages, "page_id", "html").orderBy("rank").collect()] == [None, 12]
