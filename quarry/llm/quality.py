@@ -18,11 +18,15 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.llm import text_features as tf
 from quarry.llm.words import word_chunks
-from quarry.session import read_table
-
-#: Labelled documents that the weights are fitted on, about.
-FIT_ROWS = 20_000
-#: Good documents that each bad one is paired with.
+from quarry.operators.blocks import NumericBlocks
+from quarry.operators.stats import group_quantiles
+from quarry.session import checkpointed, read_table
+
+#: Labelled documents that are paired with each other, about; documents are dealt to such pools by a hash.
+POOL_ROWS = 20_000
+#: Documents of the rarer label that a pool has at least, about; they go to several pools if need be.
+POOL_RARE = 50
+#: Good documents that each bad one is paired with, at least.
 RIVALS = 8
 FOLDS, HELD_FOLD = 5, 0
 #: Score from which a document is kept.
@@ -59,36 +63,70 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, rivals: int = RIVALS, penalty: float = 1e-3) -> np.ndarray:
-    """Weights that maximise the likelihood of each good row beating its bad rivals, by Newton steps."""
+def pair_differences(good: np.ndarray, bad: np.ndarray, rivals: int = RIVALS) -> np.ndarray:
+    """Feature differences of pairs of a good and a bad row; every row is in a pair, a bad one in ``rivals`` or more."""
+    if not len(good) or not len(bad):
+        return np.zeros((0, good.shape[1]))
     rng = np.random.default_rng(7)
-    worse = np.repeat(np.arange(len(bad)), rivals)
-    difference = good[rng.integers(0, len(good), len(worse))] - bad[worse]
-    weights = np.zeros(difference.shape[1])
+    pairs = max(len(good), rivals * len(bad))
+    better = np.concatenate([rng.permutation(len(good)) for _ in range(-(-pairs // len(good)))])[:pairs]
+    return good[better] - bad[np.arange(pairs) % len(bad)]
+
+
+def fit_pairs(differences: NumericBlocks, penalty: float = 1e-3) -> np.ndarray:
+    """Weights that maximise the likelihood of each good row beating its bad rivals, by Newton steps."""
+    width = differences.merged(lambda x: np.array([x.shape[1]]), np.maximum)[0]
+    weights = np.zeros(width)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        slope = difference.T @ lost / len(difference) - penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / len(difference)
-        step = np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
-        weights += step
+        def sums(x: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            lost = 1 / (1 + np.exp(np.clip(x @ weights, -50, 50)))
+            return np.vstack([(x * (lost * (1 - lost))[:, None]).T @ x, x.T @ lost, np.full(len(weights), len(x))])
+
+        total = differences.merged(sums)
+        curve, slope = total[:-2] / total[-1, 0], total[-2] / total[-1, 0] - penalty * weights
+        step = np.linalg.solve(curve + penalty * np.eye(width), slope)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on about ``rows`` labelled documents outside the held-out fold.
+def _pools(train: DataFrame, good: int, bad: int) -> DataFrame:
+    """``train`` with a column ``pool``, so that each pool holds documents of both labels."""
+    pools = -(-(good + bad) // POOL_ROWS)
+    copies = min(pools, -(-POOL_RARE * pools // min(good, bad)))
+    times = F.when(F.col("label") == int(good < bad), copies).otherwise(1)
+    return train.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn(
+        "pool", F.pmod(F.pmod(F.xxhash64("doc_id", "features"), F.lit(pools)) + F.col("copy"), F.lit(pools)))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents outside the held-out fold.
 
     With no good or no bad document to learn from, every score is ``KEEP_SCORE``.
     """
-    train = tf.labelled_sample(docs, labels.filter(~tf.in_fold("doc_id", FOLDS, HELD_FOLD)), "quality", rows)
-    table = _with_features(train, ["label"]).toPandas()
-    label = table["label"].to_numpy(int)
-    if len(set(label)) < 2:
+    marked = tf.labelled(labels.filter(~tf.in_fold("doc_id", FOLDS, HELD_FOLD)), "quality")
+    train = checkpointed(_with_features(docs, ["doc_id"]).join(marked, "doc_id"))
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good or not bad:
         return QualityModel(np.zeros(1), 0.0)
-    features = np.stack(table["features"])
-    weights = fit_pairs(features[label == 1], features[label == 0])
-    return QualityModel(weights, float(np.quantile(features @ weights, np.mean(label == 0))))
+
+    def pair(pool: pa.Table) -> pa.Table:
+        features = np.stack(pool["features"].to_numpy())
+        order = np.lexsort(features.T)  # rows arrive in any order
+        label, features = pool["label"].to_numpy()[order], features[order]
+        found = pair_differences(features[label == 1], features[label == 0])
+        ends = np.arange(len(found) + 1, dtype=np.int32) * features.shape[1]
+        return pa.table({"difference": pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))})
+
+    pairs = _pools(train, good, bad).groupBy("pool").applyInArrow(pair, "difference array<double>")
+    with NumericBlocks(pairs) as differences:
+        weights = fit_pairs(differences)
+    score = sum(F.col("features")[i] * float(w) for i, w in enumerate(weights))
+    cut = group_quantiles(train.select(F.lit(0).alias("all"), score.alias("score")), ["all"], "score",
+                          [bad / sum(counts.values())], ["cut"]).first()["cut"]
+    return QualityModel(weights, float(cut))
 
 
 def _with_features(docs: DataFrame, names: list[str]) -> DataFrame:

@@ -71,9 +71,14 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def labelled(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)``: the highest label of every labelled document."""
+    return labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``(doc_id, text, label)``: about ``rows`` labelled documents, chosen by a hash of their id."""
-    marked = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    marked = labelled(labels, label)
     share = rows / max(1, marked.count())
     chosen = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     return docs.select("doc_id", "text").join(chosen, "doc_id")

@@ -253,3 +253,12 @@ def test_digest_of_no_personal_data_is_that_of_an_empty_list(spark, tmp_path):
     spark.createDataFrame([(1, "plain words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     row = personal_data.document_personal_data(spark, str(tmp_path)).first()
     assert (row.n_email, row.spans, row.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_a_lone_bad_document_is_learnt_from(spark):
+    # made-up texts: one bad document among more good ones than are paired at once
+    docs = spark.range(45_000).selectExpr("id AS doc_id", """CASE WHEN id = 7 THEN '### $$$ ||| ###'
+        ELSE concat('A calm line of plain words, number ', id, '.') END AS text""")
+    labels = docs.selectExpr("doc_id", "int(doc_id <> 7) AS quality")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, labels).filter("doc_id IN (7, 8)").collect()}
+    assert scores[7] < scores[8]
