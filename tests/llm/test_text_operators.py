@@ -74,6 +74,15 @@ def test_ngram_components_equal_all_pairs(docs, monkeypatch):
     assert Counter(map(tuple, ngram_join.ngram_components(docs).collect())) == expected
 
 
+def test_texts_that_only_quote_the_same_passage_are_no_candidates(spark):
+    passage = " ".join(f"quoted{i}" for i in range(40))
+    rows = [(k, passage + " " + " ".join(f"w{k}x{i}" for i in range(n))) for k, n in enumerate((360, 445, 450, 455))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = spark.sparkContext.broadcast(ngram_join.gram_order(docs))
+    nodes = ngram_join._profiles(docs, order).withColumnRenamed("n_shingles", "n")
+    assert ngram_join._candidate_edges(nodes).count() == 0
+
+
 def test_one_row_of_each_component_stays(spark):
     rng = random.Random(8)
     a, b, c, d = (_prose(rng, 30) for _ in range(4))
