@@ -1,8 +1,8 @@
-"""Tokenizers for whole texts, with a cache of the pieces that texts are cut into at spaces.
+"""Tokenizers for whole texts, with a cache of pieces where the tokenizer is slow.
 
-Texts repeat most of their words, so each worker encodes a word once and looks
-it up from then on.  Cuts are only made where the tokenizer itself never joins
-the two sides, so the ids equal those of the whole text.
+Texts repeat most of their words, so each worker encodes such a word once and looks
+it up from then on.  Texts are only cut at spaces where the tokenizer itself never
+joins the two sides, so the ids equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ import base64
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import groupby
 
 #: Entries that a worker's cache holds at most; further pieces are encoded each time they occur.
 CACHE_PIECES = 500_000
+#: The same for words beyond the Latin script in the byte-level vocabulary.
+OTHER_WORDS = 100_000
 #: Longer pieces are not worth a place in the cache.
 CACHED_LENGTH = 64
 
@@ -24,10 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class PieceCache(dict):
     """``cache[piece]`` is ``encode(piece)``, remembered while there is room."""
 
-    def __init__(self, encode, known=()) -> None:
+    def __init__(self, encode, known=(), room: int = CACHE_PIECES) -> None:
         super().__init__(known)
         self.encode = encode
-        self.room = CACHE_PIECES + len(self)
+        self.room = room + len(self)
 
     def __missing__(self, piece: str):
         value = self.encode(piece)
@@ -44,34 +47,45 @@ def tokenizer_folder(folder: str | None = None) -> str:
 class ByteBpe:
     """Ids of the byte-level BPE vocabulary ``byte_bpe_50k``, as little-endian 32-bit integers.
 
-    ``<|endoftext|>`` inside a text becomes its special id.  Letters beyond the
-    Latin blocks go through the ``tokenizers`` library itself, whose idea of a
-    letter may be of another Unicode version.
+    ``<|endoftext|>`` inside a text becomes its special id.  Latin text, with its
+    quotation marks and dashes, is encoded in one go and not remembered.  Words with
+    other characters go through the ``tokenizers`` library itself, whose idea of a
+    letter may be of another Unicode version; it is loaded at the first such word.
     """
 
-    #: A space before another white-space character or the end starts no piece of its own.
-    _odd_space = re.compile(r" (?:\s|\Z)")
     _cut = re.compile(r"(?<=\S) (?=\S)")
+    _beyond_latin = re.compile("[^\0-\u024f\u2010-\u2027]")
 
     def __init__(self, folder: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._latin = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                         special_tokens={"<|endoftext|>": 50256})
-        self._any = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self._after_space = PieceCache(lambda piece: self._encode(" " + piece))
+        self._file = os.path.join(folder, "byte_bpe_50k.json")
+        self._after_space = PieceCache(lambda word: self._encode_any(" " + word), room=OTHER_WORDS)
+
+    @cached_property
+    def _any(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._file)
+
+    def _encode_any(self, text: str) -> bytes:
+        return array("I", self._any.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode(self, piece: str) -> bytes:
-        if piece.isascii() or max(piece) < "ɐ":
-            return array("I", self._latin.encode(piece, allowed_special="all")).tobytes()
-        return array("I", self._any.encode(piece, add_special_tokens=False).ids).tobytes()
+    def _encode_latin(self, text: str) -> bytes:
+        return self._latin.encode_to_numpy(text, allowed_special="all").tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ") if not self._odd_space.search(text) else self._cut.split(text)
-        return self._encode(first) + b"".join(map(self._after_space.__getitem__, rest))
+        if text.isascii() or not self._beyond_latin.search(text):
+            return self._encode_latin(text)
+        first, *rest = self._cut.split(text)
+        parts = [self._encode_any(first)]
+        for other, words in groupby(rest, lambda word: bool(self._beyond_latin.search(word))):
+            parts += map(self._after_space.__getitem__, words) if other else [self._encode_latin(" " + " ".join(words))]
+        return b"".join(parts)
 
 
 class PieceCounter:
@@ -97,5 +111,5 @@ class PieceCounter:
 
 @lru_cache(maxsize=2)
 def byte_bpe(folder: str) -> ByteBpe:
-    """The worker's tokenizer, loaded once with its cache."""
+    """The worker's tokenizer, loaded once."""
     return ByteBpe(folder)

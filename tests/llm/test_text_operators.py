@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (decontamination, line_dedup, ngram_join, packing, personal_data, quality, repeated_passages,
                         rule_ledger, token_counts, toxicity)
+from quarry.llm.tokens import ByteBpe
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LABELS = "doc_id long, quality int, toxic int"
@@ -103,6 +105,28 @@ def test_repeated_passages_equal_a_plain_count(docs):
     assert Counter(map(tuple, repeated_passages.remove_repeated_passages(docs).collect())) == expected
 
 
+def test_tokenizer_keeps_no_words_of_latin_texts():
+    tokenizer = ByteBpe(os.environ["TOKENIZER_DIR"])
+    tokenizer.encode("First words — “quoted”.")
+    tracemalloc.start()
+    for i in range(1_000):
+        tokenizer.encode(" ".join(f"w{i * 50 + k}é" for k in range(50)))  # made up: no word comes twice
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 100_000
+
+
+def test_tokenizer_mixes_scripts_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(5)
+    tokenizer, library = ByteBpe(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    parts = [" ", " ", "  ", "\n", "\u3000", "\x85", "—", "“q”", "слово", "漢字", "it's", "Ünï", "12", "<|endoftext|>", "😀"]
+    for _ in range(3_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_returns_every_token_once(docs):
     from tokenizers import Tokenizer
 
