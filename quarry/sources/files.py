@@ -1,19 +1,26 @@
 """Folders of files: whole text files, images as pixel rows, checksum audits, and one file per row.
 
-Each reader uses a Spark data source (``text`` with ``wholetext``, ``image``,
-``binaryFile``), so files are spread over tasks and nothing passes through the
+Each reader uses a Spark data source (``binaryFile``, ``image``, and
+``text`` for compressed files), so files are spread over tasks and nothing passes through the
 driver.  The writer's tasks write to the storage that the folder's address names.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Endings of the compressed files that Spark's ``text`` source unpacks.
+PACKED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+
 
 def _storage(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a folder's address, and the folder's path there."""
@@ -59,21 +66,49 @@ def _base_name(path_col) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
 
-def _empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Names of the empty files in ``folder``, which Spark's readers skip."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder, pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    names = [f.getPath().getName() for f in found if f.isFile() and not f.getLen()]
-    return spark.createDataFrame([(n,) for n in names if n[0] not in "._"], "file_name string")
+def _listing(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Name and size of every file in ``folder``; one call for each file only if Arrow cannot open the storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        system, root = _storage(storage.makeQualified(path).toString())
+        found = system.get_file_info(pafs.FileSelector(root))
+    except (pa.ArrowException, OSError):
+        return ((f.getPath().getName(), f.getLen()) for f in storage.listStatus(path) if f.isFile())
+    return ((f.base_name, f.size) for f in found if f.type == pafs.FileType.File)
+
+
+def _empty_and_packed(spark: SparkSession, folder: str, pattern: str = "*") -> tuple[DataFrame, bool]:
+    """Names of the empty files in ``folder``, which Spark's readers skip, and whether any file is compressed."""
+    wanted = re.compile(spark._jvm.org.apache.hadoop.fs.GlobPattern(pattern).compiled().pattern(), re.DOTALL)
+    names, packed = [], False
+    for name, size in _listing(spark, folder):
+        if not size and name[0] not in "._" and wanted.fullmatch(name):
+            names.append((name,))
+        packed = packed or name.endswith(PACKED)
+    return spark.createDataFrame(names, "file_name string"), packed
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file: its base name and its whole UTF-8 content, line breaks kept."""
-    df = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    # the metadata hold names as in an address, where a space is %20 and a plus sign stands for itself
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    texts = df.select(name.alias("file_name"), F.col("value").alias("text"))
-    return texts.union(_empty_files(spark, folder, pattern).withColumn("text", F.lit("")))
+    """One row per file: its base name and its whole UTF-8 content, line breaks kept.
+
+    Compressed files are unpacked by the ``text`` source.  All others come from
+    ``binaryFile``, which spends far less time on each file.
+    """
+    empty, packed = _empty_and_packed(spark, folder, pattern)
+    df = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    texts = df.select(_base_name(F.col("path")).alias("file_name"), F.col("content").cast("string").alias("text"))
+    if packed:
+        df = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+        # the metadata hold names as in an address, where a space is %20 and a plus sign stands for itself
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        unpacked = df.where(_is_packed(F.col("_metadata.file_name"))).select(name, "value")
+        texts = texts.where(~_is_packed(F.col("file_name"))).union(unpacked)
+    return texts.union(empty.withColumn("text", F.lit("")))
+
+
+def _is_packed(name: F.Column) -> F.Column:
+    return reduce(or_, (name.endswith(ending) for ending in PACKED))
 
 
 def _byte(data: F.Column, offset: F.Column) -> F.Column:
@@ -110,7 +145,7 @@ def audit_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> Da
     """
     files = (spark.read.format("binaryFile").load(folder)
              .select(_base_name(F.col("path")).alias("file_name"), F.md5(F.col("content")).alias("actual")))
-    files = files.union(_empty_files(spark, folder).withColumn("actual", F.md5(F.lit(""))))
+    files = files.union(_empty_and_packed(spark, folder)[0].withColumn("actual", F.md5(F.lit(""))))
     listed = manifest.select("file_name", F.lower(F.col("md5")).alias("expected"))
     joined = files.join(listed, "file_name", "full")
     status = (F.when(F.col("actual").isNull(), F.lit("missing"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import hashlib
 import os
 import random
@@ -84,6 +85,31 @@ def test_text_files_are_read_whole(spark):
     assert got == texts
 
 
+def test_empty_and_compressed_files_are_read_by_pattern(spark):
+    folder = _folder()
+    for name, data in {"a+b c.txt": b"one\r\n", "no.txt": b"", "no.md": b"", ".no.txt": b"", "z.txt.gz": gzip.compress(b"two"),
+                       "é.md": b"three"}.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    os.mkdir(os.path.join(folder, "sub.txt"))
+    for pattern, want in {"*": {"a+b c.txt": "one\r\n", "no.txt": "", "no.md": "", "z.txt.gz": "two", "é.md": "three"},
+                          "*.{txt,gz}": {"a+b c.txt": "one\r\n", "no.txt": "", "z.txt.gz": "two"},
+                          "?.md": {"é.md": "three"}}.items():
+        assert dict(map(tuple, files.read_text_files(spark, folder, pattern).collect())) == want
+
+
+def test_listing_a_folder_takes_no_call_for_each_file(spark, monkeypatch):
+    folder, calls = _folder(), []
+    for i in range(300):
+        with open(os.path.join(folder, f"{i}.txt"), "w") as fh:
+            fh.write("x" * (i % 2))
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, *a, **k: calls.append(1) or send(self, *a, **k))
+    assert sum(size == 0 for _, size in files._listing(spark, folder)) == 150
+    assert len(calls) < 100
+
+
 def test_rows_become_files_all_at_once(spark):
     rows = [("a.txt", "one\ntwo"), ("b c.txt", "é"), ("empty.txt", "")]
     table = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in rows], "file_name string, content binary")
